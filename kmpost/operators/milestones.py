@@ -52,20 +52,21 @@ def _valid(piece: Column) -> Column:
 
 def extract_mileages(positioned: DataFrame) -> DataFrame:
     """(osm_id, precision, ordinal, position): one row per valid piece of both mileage tags."""
-    per_tag = []
-    for tag, precision in MILEAGE_TAGS:
-        valid = F.filter(_pieces(F.col("tags"), tag), _valid)
-        per_tag.append(F.transform(valid, lambda p, precision=precision: F.struct(
-            F.lit(precision).cast("smallint").alias("precision"), p["ordinal"].alias("ordinal"),
-            p["value"].cast("double").alias("position"))))
+    def as_mileage(precision: int):
+        return lambda p: F.struct(F.lit(precision).cast("smallint").alias("precision"), p["ordinal"].alias("ordinal"),
+                                  p["value"].cast("double").alias("position"))
+
+    per_tag = [F.transform(F.filter(_pieces(F.col("tags"), tag), _valid), as_mileage(precision))
+               for tag, precision in MILEAGE_TAGS]
     return positioned.select("osm_id", F.inline(F.concat(*per_tag)))
 
 
 def quarantine_invalid_mileages(positioned: DataFrame) -> DataFrame:
     """(osm_id, tag, ordinal, value): one row per malformed piece of either mileage tag."""
-    per_tag = [F.transform(F.filter(_pieces(F.col("tags"), tag), lambda p: ~_valid(p)),
-                           lambda p, tag=tag: F.struct(F.lit(tag).alias("tag"), p["ordinal"].alias("ordinal"),
-                                                       p["value"].alias("value")))
+    def as_rejected(tag: str):
+        return lambda p: F.struct(F.lit(tag).alias("tag"), p["ordinal"].alias("ordinal"), p["value"].alias("value"))
+
+    per_tag = [F.transform(F.filter(_pieces(F.col("tags"), tag), lambda p: ~_valid(p)), as_rejected(tag))
                for tag, _ in MILEAGE_TAGS]
     return positioned.select("osm_id", F.inline(F.concat(*per_tag)))
 
