@@ -48,11 +48,17 @@ def read_milestone_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Read an input table as a stream of files: every file added to it later is new input."""
+    """Read an input table as a stream of files: every file added to it later is new input.
+
+    The table may be one Parquet file or a folder of them. The path is given as a glob
+    that matches exactly the table's name, so that the file stream source accepts a
+    single file as well as a folder.
+    """
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None, mode: str = "errorifexists") -> None:
