@@ -21,14 +21,15 @@ SESSION_SETTINGS = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "kmpost") -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "kmpost",
+                  extra: dict[str, str] | None = None) -> SparkSession:
     """A local session with the kmpost settings and no web UI."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.driver.memory", "8g"))
-    for key, value in SESSION_SETTINGS.items():
+    for key, value in {**SESSION_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -39,8 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must name storage every executor can reach. Only a local
-    session without the setting gets a fresh temporary folder, registered with the
-    session so that later calls and ``DataFrame.checkpoint`` use the same one.
+    session without the setting gets a fresh temporary folder, registered as the
+    context's checkpoint folder so that later calls and ``DataFrame.checkpoint`` use it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -50,7 +51,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="kmpost-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
