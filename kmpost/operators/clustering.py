@@ -74,7 +74,10 @@ def cluster_within_distance(spark: SparkSession, points: DataFrame, keys: list[s
     dist = F.sqrt((F.col("x") - F.col("px")) * (F.col("x") - F.col("px"))
                   + (F.col("y") - F.col("py")) * (F.col("y") - F.col("py")))
     edges = near.filter((dist <= F.lit(radius)) & (F.col("src") != F.col("dst"))).select("gkey", "src", "dst").distinct()
-    labels = _components(spark, cells.select("gkey", "node"), edges, max_rounds)
+    # Only super-nodes with a link need iterating; every other one is its own cluster.
+    linked = edges.select("gkey", F.col("src").alias("node")).unionByName(
+        edges.select("gkey", F.col("dst").alias("node"))).distinct()
+    labels = _components(spark, linked, edges, max_rounds)
     located = (pts.join(locs.select("gkey", "x", "y", "node"), ["gkey", "x", "y"])
-               .join(labels, ["gkey", "node"]))
-    return located.select("osm_id", *keys, F.col("label").alias("cluster_id"))
+               .join(labels, ["gkey", "node"], "left"))
+    return located.select("osm_id", *keys, F.coalesce("label", "node").alias("cluster_id"))

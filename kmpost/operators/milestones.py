@@ -105,6 +105,9 @@ def is_usable_track(railway: Column, ref: Column, osm_id: Column, tags: Column)
 
 
 def filter_tracks(rail_lines: DataFrame) -> DataFrame:
-    """Track pieces that can carry a line mileage; repeated rows of one way stay separate."""
-    return rail_lines.filter(F.coalesce(is_usable_track(F.col("railway"), F.col("ref"), F.col("osm_id"),
-                                                        F.col("tags")), F.lit(False)))
+    """Track pieces that can carry a line mileage; repeated rows of one way stay separate.
+
+    The predicate is a plain conjunction (a null test result drops the row), so its
+    column tests on railway, ref and osm_id reach the Parquet scan as pushed filters.
+    """
+    return rail_lines.filter(is_usable_track(F.col("railway"), F.col("ref"), F.col("osm_id"), F.col("tags")))
