@@ -26,7 +26,6 @@ from kmpost.session import checkpoint_root
 
 def _components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
     """(gkey, node, label): smallest node id of each connected component."""
-    checkpoint_root(spark)
     labels = nodes.select("gkey", "node", F.col("node").alias("label")).checkpoint()
     both = edges.unionByName(edges.select("gkey", F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = both.checkpoint()
@@ -56,13 +55,15 @@ def cluster_within_distance(spark: SparkSession, points: DataFrame, keys: list[s
     """
     cell = radius / math.sqrt(2.0) * (1.0 - 1e-9)
     reach = int(math.ceil(radius / cell))
+    checkpoint_root(spark)
     gkey = F.to_json(F.struct(*[F.col(k) for k in keys]))
-    pts = points.withColumn("gkey", gkey)
+    # The input is materialized once: every later step reads it several times.
+    pts = points.withColumn("gkey", gkey).checkpoint()
     locs = pts.groupBy("gkey", "x", "y").agg(F.min("osm_id").alias("loc"))
     locs = (locs.withColumn("cx", F.floor(F.col("x") / F.lit(cell)))
             .withColumn("cy", F.floor(F.col("y") / F.lit(cell))))
     cells = locs.groupBy("gkey", "cx", "cy").agg(F.min("loc").alias("node"))
-    locs = locs.join(cells, ["gkey", "cx", "cy"])
+    locs = locs.join(cells, ["gkey", "cx", "cy"]).checkpoint()
     offsets = F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                                   for dx in range(-reach, reach + 1) for dy in range(-reach, reach + 1)
                                   if (dx, dy) > (0, 0)]))
@@ -73,7 +74,8 @@ def cluster_within_distance(spark: SparkSession, points: DataFrame, keys: list[s
     near = probes.join(locs.select("gkey", "cx", "cy", F.col("node").alias("dst"), "x", "y"), ["gkey", "cx", "cy"])
     dist = F.sqrt((F.col("x") - F.col("px")) * (F.col("x") - F.col("px"))
                   + (F.col("y") - F.col("py")) * (F.col("y") - F.col("py")))
-    edges = near.filter((dist <= F.lit(radius)) & (F.col("src") != F.col("dst"))).select("gkey", "src", "dst").distinct()
+    edges = (near.filter((dist <= F.lit(radius)) & (F.col("src") != F.col("dst")))
+             .select("gkey", "src", "dst").distinct().checkpoint())
     # Only super-nodes with a link need iterating; every other one is its own cluster.
     linked = edges.select("gkey", F.col("src").alias("node")).unionByName(
         edges.select("gkey", F.col("dst").alias("node"))).distinct()
