@@ -29,10 +29,6 @@ def segment_length(ax: Column, ay: Column, bx: Column, by: Column) -> Column:
     return F.sqrt((bx - ax) * (bx - ax) + (by - ay) * (by - ay))
 
 
-def level_cell_size(base: float, ratio: int, level: int) -> float:
-    return base * float(ratio) ** level
-
-
 def level_for_extent(extent: Column, base: float, ratio: int, levels: int) -> Column:
     """Smallest grid level whose cell size is at least ``extent``, capped at the top level."""
     raw = F.ceil(F.log(F.greatest(extent, F.lit(base)) / F.lit(base)) / F.lit(math.log(ratio)))
