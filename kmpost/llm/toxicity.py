@@ -23,10 +23,14 @@ TRAINING_ROWS = 20_000
 MAX_TERMS = 1000
 #: Toxic training documents that must hold a term.
 SUPPORT = 3
+#: Strength with which learned weights are held near their start.
+PENALTY = 0.05
 WORDS = re.compile(r"[^\W\d_]+")
-#: Shortest term that may be misspelled, and what a misspelled match counts.
+#: Shortest term that may be misspelled.
 FUZZY_LENGTH = 5
-MISSPELLED = 0.4
+#: Weights before learning, relative to a term's log odds: of the term itself, and of a misspelling.
+EXACT_START = 0.6
+MISSPELLED_START = 0.3
 #: Words on each side of a match that make up its context, and what a match in a quotation counts.
 WINDOW = 6
 QUOTED = 0.4
@@ -123,7 +127,10 @@ class FuzzyLexicon:
 
 
 def term_strengths(lexicon: FuzzyLexicon, text: str | None) -> dict[int, float]:
-    """How strongly a text holds each term: the strongest of its matches in their contexts."""
+    """How strongly a text holds each term: the strongest of its matches in their contexts.
+
+    Keys are 2 * term for the term itself and 2 * term + 1 for misspellings of it.
+    """
     lowered = (text or "").lower()
     found = lexicon.matches(lowered)
     strengths: dict[int, float] = {}
@@ -137,14 +144,14 @@ def term_strengths(lexicon: FuzzyLexicon, text: str | None) -> dict[int, float]:
             left = lowered[before[0][1] if before else start:start]
             right = lowered[end:after[-1][2] if after else end]
             quoted = QUOTES.search(left) and QUOTES.search(right) or any(w in REPORTING for w, _, _ in before)
-            strength = (MISSPELLED if edits else 1.0) * (QUOTED if quoted else 1.0)
-            strengths[term] = max(strengths.get(term, 0.0), strength)
+            key = 2 * term + (edits > 0)
+            strengths[key] = max(strengths.get(key, 0.0), QUOTED if quoted else 1.0)
     return strengths
 
 
 @dataclass
 class ToxicityModel:
-    """Learned terms, their weights and the score of a text without any."""
+    """Learned terms, two weights for each (itself, misspelled) and the score of a text without any, as log odds."""
 
     terms: list[str] = field(default_factory=list)
     weights: np.ndarray = field(default_factory=lambda: np.empty(0))
@@ -166,10 +173,10 @@ def _fit_weights(rows: list[tuple[float, dict[int, float]]], prior: np.ndarray)
     for _ in range(400):
         total = bias + np.bincount(at, values * weights[terms], len(labels))
         error = 1 / (1 + np.exp(-np.clip(total, -30, 30))) - labels
-        slope = np.bincount(terms, values * error[at], len(prior)) + 0.5 * (weights - prior)
+        slope = np.bincount(terms, values * error[at], len(prior)) + PENALTY * (weights - prior)
         speed += slope**2
         weights -= 0.5 * slope / np.sqrt(speed)
-        bias_slope = error.sum() + 0.5 * (bias + 3.0)
+        bias_slope = error.sum() + PENALTY * (bias + 3.0)
         bias_speed += bias_slope**2
         bias -= 0.5 * bias_slope / math.sqrt(bias_speed)
     return weights, bias
@@ -210,9 +217,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     rows = sample.mapInArrow(strengths, "toxic int, terms array<int>, strengths array<double>").collect()
     sample.unpersist()
     rows = [(r["toxic"], dict(zip(r["terms"], r["strengths"], strict=True))) for r in rows]
-    weights, bias = _fit_weights(rows, np.zeros(len(terms)))
-    kept = [i for i, w in enumerate(weights) if w > 0.3]
-    return ToxicityModel([terms[i] for i in kept], weights[kept], bias)
+    odds = np.array([r["odds"] for r in found])
+    start = np.stack((EXACT_START * odds, MISSPELLED_START * odds), axis=1).reshape(-1)
+    weights, bias = _fit_weights(rows, start)
+    kept = np.flatnonzero(weights[::2] > 0.3)
+    return ToxicityModel([terms[i] for i in kept], weights.reshape(-1, 2)[kept].reshape(-1), bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -227,7 +236,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             each = [term_strengths(lexicon, t.as_py()) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([model.score(s) for s in each], pa.float64()),
-                 pa.array([[model.terms[t] for t in s] for s in each], pa.list_(pa.string()))],
+                 pa.array([[model.terms[t // 2] for t in s] for s in each], pa.list_(pa.string()))],
                 ["doc_id", "score", "matched_terms"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
