@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kmpost.llm.text_hashing import character_counts
-from kmpost.llm.tokenization import WordCachingTokenizer
+from kmpost.llm.tokenization import shared_tokenizer
 
 DIMENSIONS = 4
 BITS = 8
@@ -106,7 +106,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
         return pd.Series(hilbert_key(cells.astype(np.int64)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordCachingTokenizer(tokenizer_path)
+        tokenizer = shared_tokenizer(tokenizer_path)
         end = np.array([end_id], np.uint32)
         sequence, filled, open_pieces, rows = TaskContext.get().partitionId() << 40, 0, [], []
         names = [field.split()[0] for field in PIECES.split(", ")]
@@ -147,7 +147,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
             sequence += 1
         yield batch_of_rows()
 
-    placed = docs.select(F.col("doc_id").cast("bigint"), "text", place("text").alias("place"))
-    order = ["place", "doc_id", "text"]
+    placed = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("text_key"),
+                         place("text").alias("place"))
+    order = ["place", "doc_id", "text_key"]
     along = placed.repartitionByRange(*order).sortWithinPartitions(*order)
     return along.select("doc_id", "text").mapInArrow(pack, PIECES)

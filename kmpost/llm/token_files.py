@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kmpost.llm.tokenization import WordCachingTokenizer
+from kmpost.llm.tokenization import shared_tokenizer
 
 BLOCK = 1024
 LANES = 64
@@ -115,12 +115,12 @@ def decode_ids(data: bytes, first: int = 0, last: int | None = None) -> np.ndarr
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
     """Encodes ``docs`` (doc_id, text) and writes their ids, each document followed by ``end_id``, to a new folder.
 
-    Rows with equal doc_id are ordered by text; a null doc_id comes first; a null text counts as empty.
+    Rows with equal doc_id are ordered by a hash of their text; a null doc_id comes first; a null text counts as empty.
     Other columns are ignored. Every text is encoded whole.
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordCachingTokenizer(tokenizer_path)
+        tokenizer = shared_tokenizer(tokenizer_path)
         end = np.array([end_id], np.uint32)
         part, number, size, held = TaskContext.get().partitionId(), 0, 0, []
 
@@ -142,9 +142,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         if held:
             yield segment()
 
-    ordered = (docs.select(F.col("doc_id").cast("bigint"), "text")
-               .repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text"))
-    ordered.mapInArrow(segments, SEGMENTS).write.parquet(path)
+    order = ["doc_id", "text_key"]
+    ordered = (docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "text")
+               .repartitionByRange(*order).sortWithinPartitions(*order))
+    ordered.select("doc_id", "text").mapInArrow(segments, SEGMENTS).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import os
 import re
+import struct
+import unicodedata
+from functools import lru_cache
 
 import numpy as np
 
@@ -27,6 +30,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+#: The character that byte-level vocabularies write for each byte: itself if printable, else one from U+0100 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {b: b if b in PRINTABLE else 256 + sum(x not in PRINTABLE for x in range(b)) for b in range(256)}
+
+
 class _Remembered(dict):
     """Ids (little-endian unsigned 32-bit) by piece; pieces without a leading line feed follow a space."""
 
@@ -38,10 +46,19 @@ class _Remembered(dict):
         self.tokenizer.encode_special_tokens = True
         self.plain = self.ids(" Ab") == self.ids("ab")
         self.marks = {mark: self.ids(mark) for mark in ",."}
+        self.model = self.tokenizer.model
 
     def ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def word_ids(self, word: str) -> bytes:
+        """Ids of a word of letters only: it is one unit to the tokenizer, so its merges apply at once."""
+        written = word if self.plain else " " + word
+        if not written.isascii() or not self.plain:
+            written = written.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        tokens = self.model.tokenize(written)
+        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+
     def __missing__(self, piece: str) -> bytes:
         # A comma or full stop after a letter is a token of its own, so words share their ids with and without it.
         if len(piece) > 1 and piece[-1] in self.marks and piece[-2].isalpha():
@@ -50,6 +67,8 @@ class _Remembered(dict):
             found = self[piece[1:]]
         elif self.plain and piece.isascii() and not piece.islower() and piece.lower() != piece:
             found = self[piece.lower()]
+        elif piece.isalpha() and (not self.plain or piece.islower() and unicodedata.is_normalized("NFC", piece)):
+            found = self.word_ids(piece)
         else:
             found = self.ids(piece if piece[:1] == "\n" else " " + piece)
         self[piece] = found
@@ -80,3 +99,9 @@ class WordCachingTokenizer:
             head, *rest = text.replace("\n", " \n").split(" ")
             parts = map(known.__getitem__, rest)
         return np.frombuffer(known.ids(head) + b"".join(parts), "<u4")
+
+
+@lru_cache(maxsize=2)
+def shared_tokenizer(path: str) -> WordCachingTokenizer:
+    """The tokenizer of a Python worker, which keeps its remembered pieces from task to task."""
+    return WordCachingTokenizer(path)

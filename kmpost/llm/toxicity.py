@@ -12,6 +12,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -126,6 +127,12 @@ class FuzzyLexicon:
         return found
 
 
+@lru_cache(maxsize=2)
+def shared_lexicon(terms: tuple[str, ...]) -> FuzzyLexicon:
+    """The lexicon of a Python worker, which keeps its automaton from task to task."""
+    return FuzzyLexicon(list(terms))
+
+
 def term_strengths(lexicon: FuzzyLexicon, text: str | None) -> dict[int, float]:
     """How strongly a text holds each term: the strongest of its matches in their contexts.
 
@@ -207,7 +214,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return ToxicityModel()
 
     def strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = FuzzyLexicon(terms)
+        lexicon = shared_lexicon(tuple(terms))
         for batch in batches:
             each = [term_strengths(lexicon, t.as_py()) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
@@ -231,7 +238,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = FuzzyLexicon(model.terms)
+        lexicon = shared_lexicon(tuple(model.terms))
         for batch in batches:
             each = [term_strengths(lexicon, t.as_py()) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
@@ -247,7 +254,7 @@ def clean_documents(docs: DataFrame, model: ToxicityModel, threshold: float) ->
     """The rows of ``docs`` whose text scores below ``threshold``, with all their columns."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = FuzzyLexicon(model.terms)
+        lexicon = shared_lexicon(tuple(model.terms))
         for batch in batches:
             yield batch.filter(pa.array([model.score(term_strengths(lexicon, t.as_py())) < threshold
                                          for t in batch.column("text")], pa.bool_()))
