@@ -16,6 +16,8 @@ INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 # A float parameter: optional spaces, sign, digits with optional fraction or a leading
 # point, optional exponent, optional spaces.
 FLOAT_TEXT = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+DECIMAL_PLACES = 18
+LONG_EXPONENT = r"[eE][+-]?0*[1-9][0-9]{2}"
 # A mileage piece: optional minus, digits, a point, digits, nothing else.
 MILEAGE_TEXT = r"\A-?[0-9]+\.[0-9]+\z"
 
@@ -44,8 +46,21 @@ def float_value(col: Column) -> Column:
 
 
 def decimal_value(col: Column) -> Column:
-    """Exact decimal value of a float text, null when it does not fit DECIMAL(38,18)."""
-    return F.when(is_float_text(col), F.trim(col).try_cast("decimal(38,18)"))
+    """Decimal value of a float text, cut after 18 places; null when it does not fit DECIMAL(37,18).
+
+    Texts with exponents of three digits or more are left out: they are beyond any decimal, and
+    casting them takes time in proportion to the exponent.
+    """
+    cut = F.regexp_replace(F.trim(col), rf"(\.[0-9]{{{DECIMAL_PLACES}}})[0-9]+\z", "$1")
+    # One digit less than the widest decimal leaves room for exact sums.
+    return F.when(is_float_text(col) & ~col.rlike(LONG_EXPONENT), cut.try_cast(f"decimal(37,{DECIMAL_PLACES})"))
+
+
+def decimal_rest(col: Column) -> Column:
+    """What ``decimal_value`` cuts off, as a double with the sign of the text."""
+    rest = F.regexp_extract(col, rf"\.[0-9]{{{DECIMAL_PLACES}}}([0-9]+) *\z", 1)
+    value = F.when(rest == "", F.lit(0.0)).otherwise(F.concat(F.lit("0." + "0" * DECIMAL_PLACES), rest).try_cast("double"))
+    return F.when(F.trim(col).startswith("-"), -value).otherwise(value)
 
 
 def is_mileage_text(col: Column) -> Column:

@@ -10,13 +10,15 @@ A name or search term is normalized in three steps, all inside the JVM:
 
 Accent folding uses ``translate`` with a table built once from the Unicode database
 (every character whose canonical decomposition, minus marks, is one other character),
-``replace`` for the letters that expand, and a final removal of combining marks, which
-also folds text that arrives already decomposed (NFD).
+then ``replace`` for the letters that expand, so that an accented letter of either kind
+folds like its plain form. Hangul syllables are taken apart by arithmetic. A final removal
+of combining marks also folds text that arrives already decomposed (NFD).
 """
 
 from __future__ import annotations
 
 import functools
+import sys
 import unicodedata
 
 from pyspark.sql import Column
@@ -35,6 +37,10 @@ SINGLE_LETTER_FOLDS = {
     "đ": "d", "Đ": "D",
 }
 
+# Hangul syllables: every combination of a lead, a vowel and an optional tail, in this order.
+HANGUL_FIRST, HANGUL_LAST = 0xAC00, 0xD7A3
+HANGUL_LEADS, HANGUL_VOWELS, HANGUL_TAILS = 19, 21, 28
+
 WORD_CHAR = r"[\p{L}\p{N}_]"
 HYPHEN_BETWEEN_WORDS = rf"({WORD_CHAR})-({WORD_CHAR})"
 TOKEN = r"[\p{L}\p{N}]+"
@@ -43,23 +49,39 @@ COMBINING_MARK = r"\p{M}+"
 
 @functools.lru_cache(maxsize=1)
 def decomposition_table() -> tuple[str, str]:
-    """(from, to) strings for ``translate``: each BMP character whose canonical
+    """(from, to) strings for ``translate``: each character whose canonical
     decomposition without combining marks is a single different character."""
     src, dst = [], []
-    for code in range(0x80, 0x10000):
-        if 0xD800 <= code <= 0xDFFF:
-            continue
+    for code in (*range(0x80, HANGUL_FIRST), *range(HANGUL_LAST + 1, 0xD800), *range(0xE000, sys.maxunicode + 1)):
         ch = chr(code)
+        if not unicodedata.decomposition(ch) and ch not in SINGLE_LETTER_FOLDS:
+            continue
         base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.category(c).startswith("M"))
+        base = SINGLE_LETTER_FOLDS.get(base, base)
         if len(base) == 1 and base != ch:
             src.append(ch)
             dst.append(base)
-    for ch, base in SINGLE_LETTER_FOLDS.items():
-        src.append(ch)
-        dst.append(base)
     return "".join(src), "".join(dst)
 
 
+def decompose_hangul(col: Column) -> Column:
+    """Replace each Hangul syllable by its two or three letters; other text costs one search."""
+    leads, vowels, tails = ("".join(map(chr, range(first, first + n))) for first, n in
+                            ((0x1100, HANGUL_LEADS), (0x1161, HANGUL_VOWELS), (0x11A8, HANGUL_TAILS - 1)))
+
+    def letters(ch: Column) -> Column:
+        number = F.ascii(ch) - HANGUL_FIRST
+        pick = lambda text, at: F.substring(F.lit(text), at.cast("int"), F.lit(1))
+        tail = number % HANGUL_TAILS
+        parts = F.concat(pick(leads, F.floor(number / (HANGUL_VOWELS * HANGUL_TAILS)) + 1),
+                         pick(vowels, F.floor(number / HANGUL_TAILS) % HANGUL_VOWELS + 1),
+                         F.when(tail > 0, pick(tails, tail)).otherwise(""))
+        return F.when(number.between(0, HANGUL_LAST - HANGUL_FIRST), parts).otherwise(ch)
+
+    return F.when(col.rlike(f"[{chr(HANGUL_FIRST)}-{chr(HANGUL_LAST)}]"),
+                  F.array_join(F.transform(F.split(col, ""), letters), "")).otherwise(col)
+
+
 def hyphen_to_space(col: Column) -> Column:
     """Replace each hyphen between two word characters by a space (non-overlapping)."""
     return F.regexp_replace(col, HYPHEN_BETWEEN_WORDS, "$1 $2")
@@ -67,10 +89,11 @@ def hyphen_to_space(col: Column) -> Column:
 
 def fold_accents(col: Column) -> Column:
     """Fold accented letters to their base letters; case is kept."""
+    src, dst = decomposition_table()
+    col = F.translate(decompose_hangul(col), src, dst)
     for letter, expansion in EXPANDING_LETTERS.items():
         col = F.replace(col, F.lit(letter), F.lit(expansion))
-    src, dst = decomposition_table()
-    return F.regexp_replace(F.translate(col, src, dst), COMBINING_MARK, "")
+    return F.regexp_replace(col, COMBINING_MARK, "")
 
 
 def normalize_text(col: Column) -> Column:

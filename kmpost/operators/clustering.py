@@ -6,12 +6,8 @@ The radius link is transitive, so one self-join is not enough. The job
 2. puts nodes on a grid whose cell diagonal is below the radius, so all nodes of one
    cell are linked to each other and become one super-node without comparing pairs;
 3. links super-nodes of nearby cells when some pair of their nodes is within the radius;
-4. labels connected super-nodes with their smallest id by iterated min-label
-   propagation with pointer jumping, checkpointing each round to the shared
-   checkpoint folder so lineage stays short and lost executors cost one round.
-
-Iteration stops when a round changes no label; it fails rather than return unsettled
-labels after ``max_rounds``.
+4. labels connected super-nodes with their smallest id; chains of any length settle in
+   a number of rounds that grows with the logarithm of their length.
 """
 
 from __future__ import annotations
@@ -21,33 +17,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kmpost.operators.components import connected_components
 from kmpost.session import checkpoint_root
 
 
-def _components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
-    """(gkey, node, label): smallest node id of each connected component."""
-    labels = nodes.select("gkey", "node", F.col("node").alias("label")).checkpoint()
-    both = edges.unionByName(edges.select("gkey", F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint()
-    for _ in range(max_rounds):
-        offers = (both.join(labels.withColumnRenamed("node", "src"), ["gkey", "src"])
-                  .groupBy("gkey", "dst").agg(F.min("label").alias("offer"))
-                  .withColumnRenamed("dst", "node"))
-        stepped = (labels.join(offers, ["gkey", "node"], "left")
-                   .select("gkey", "node", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        parents = stepped.select("gkey", F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (stepped.join(parents, ["gkey", "label"], "left")
-                  .select("gkey", "node", F.coalesce("grand", "label").alias("label"))).checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), ["gkey", "node"])
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"cluster labels did not settle within {max_rounds} rounds")
-
-
-def cluster_within_distance(spark: SparkSession, points: DataFrame, keys: list[str], radius: float,
-                            max_rounds: int = 64) -> DataFrame:
+def cluster_within_distance(spark: SparkSession, points: DataFrame, keys: list[str], radius: float) -> DataFrame:
     """Label each point (osm_id, keys..., x, y) with the smallest osm_id of its cluster.
 
     Points of the same group (equal ``keys``, nulls equal) at Euclidean distance at most
@@ -75,11 +49,11 @@ def cluster_within_distance(spark: SparkSession, points: DataFrame, keys: list[s
     dist = F.sqrt((F.col("x") - F.col("px")) * (F.col("x") - F.col("px"))
                   + (F.col("y") - F.col("py")) * (F.col("y") - F.col("py")))
     edges = (near.filter((dist <= F.lit(radius)) & (F.col("src") != F.col("dst")))
-             .select("gkey", "src", "dst").distinct().checkpoint())
-    # Only super-nodes with a link need iterating; every other one is its own cluster.
-    linked = edges.select("gkey", F.col("src").alias("node")).unionByName(
-        edges.select("gkey", F.col("dst").alias("node"))).distinct()
-    labels = _components(spark, linked, edges, max_rounds)
+             .select("gkey", "src", "dst").distinct())
+    # Only super-nodes with a link get a label; every other one is its own cluster.
+    links = edges.select(F.struct("gkey", F.col("src").alias("node")).alias("src"),
+                         F.struct("gkey", F.col("dst").alias("node")).alias("dst"))
+    labels = connected_components(spark, links).select("node.*", F.col("label.node").alias("label"))
     located = (pts.join(locs.select("gkey", "x", "y", "node"), ["gkey", "x", "y"])
                .join(labels, ["gkey", "node"], "left"))
     return located.select("osm_id", *keys, F.coalesce("label", "node").alias("cluster_id"))

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kmpost.functions.parse import (decimal_value, float_value, integer_value, is_float_text,
+from kmpost.functions.parse import (decimal_rest, decimal_value, float_value, integer_value, is_float_text,
                                     is_integer_text)
 from kmpost.functions.text import normalize_text, tokens_of_normalized
 from kmpost.schemas import FACILITY_DEFAULT_LIMIT, MAX_LIMIT, MILESTONE_DEFAULT_LIMIT
@@ -88,11 +88,13 @@ def validate_milestone_requests(requests: DataFrame) -> DataFrame:
              .otherwise(_limit_errors(F.col("limit"))))
     limit = F.coalesce(integer_value(F.col("limit")), F.lit(MILESTONE_DEFAULT_LIMIT)).cast("int")
     labelled = reqs.select("request_id", "ref", float_value(pos).alias("position"), limit.alias("limit"),
-                           decimal_value(pos).alias("position_decimal"), error.alias("error_type"))
+                           decimal_value(pos).alias("position_decimal"), decimal_rest(pos).alias("position_rest"),
+                           error.alias("error_type"))
     ok = F.col("error_type").isNull()
     return labelled.select("request_id",
                            F.when(ok, F.col("ref")).alias("ref"),
                            F.when(ok, F.col("position")).alias("position"),
                            F.when(ok, F.col("limit")).alias("limit"),
                            "error_type",
-                           F.when(ok, F.col("position_decimal")).alias("position_decimal"))
+                           F.when(ok, F.col("position_decimal")).alias("position_decimal"),
+                           F.when(ok, F.col("position_rest")).alias("position_rest"))

@@ -1,64 +1,104 @@
-"""Spatial joins of points with track shapes, as equi-joins on a multi-level grid.
-
-A range-only join (point inside a box) would be planned as a nested loop. Instead, every
-box (a whole track row's bounding box, or one segment's) is placed on the level of a
-quadtree-like grid whose cells are about as large as the box, so it covers at most a
-few cells; every point is placed in its cell on each level that holds boxes. Both sides
-then join on (level, cell x, cell y), a hash-partitioned equi-join, and the exact test
-runs only on pairs sharing a cell. Long tracks are split into segments first, so a
-diagonal line never covers a large block of cells.
+"""Spatial joins of points with track shapes, as equi-joins on grid cells.
+
+A range-only join (point inside a box) would be planned as a nested loop. Instead, both sides
+are placed in the cells of a grid, join on (level, cell x, cell y), and the exact test runs only
+on pairs that share a cell. Cells follow a segment along its line, so all tracks of a real map lie
+on the finest level; coarser ones serve shapes far longer than any track. Whole bounding boxes fill
+an area, and each goes on the level whose cells are about an eighth of its size. Cell numbers
+are clamped for coordinates far off any map; the exact test still decides there.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kmpost.functions.geo import cross_product, level_for_extent
 
-# Grid: cells of GRID_BASE_M metres on level 0, GRID_RATIO times larger per level.
-GRID_BASE_M = 16.0
-GRID_RATIO = 4
-GRID_LEVELS = 13
+CELL_M = 512.0
+LAST_CELL = 1e15
+#: Cells must be larger than this part of a coordinate, so that rounding never crosses a whole cell.
+PRECISION = 1e-13
+
+
+class Grid(NamedTuple):
+    """Levels of cells, each ``ratio`` times larger; a shape may span ``span`` cells of its level."""
 
+    ratio: int
+    levels: int
+    span: int
 
-def _cell_size(level: Column) -> Column:
-    return F.lit(GRID_BASE_M) * F.pow(F.lit(float(GRID_RATIO)), level.cast("double"))
+
+SEGMENT_GRID = Grid(ratio=1024, levels=6, span=1024)
+BOX_GRID = Grid(ratio=8, levels=18, span=8)
 
 
 def _finite(*cols: Column) -> Column:
-    test = None
+    test = F.lit(True)
     for c in cols:
-        ok = c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(1e15))
-        test = ok if test is None else test & ok
+        test = test & c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
     return test
 
 
-def boxes_on_grid(boxes: DataFrame) -> DataFrame:
-    """Cover each box (columns min_x, max_x, min_y, max_y) with the cells of its level.
+def _cell_size(level: Column, grid: Grid) -> Column:
+    return F.lit(CELL_M) * F.pow(F.lit(float(grid.ratio)), level.cast("double"))
 
-    Adds ``level``, ``cx``, ``cy``; one row per covered cell.
-    """
+
+def _cell(value: Column, level: Column, grid: Grid) -> Column:
+    """Cell number on a level; on the last level everything far out shares an end cell."""
+    last = F.when(level == grid.levels - 1, F.lit(1.0)).otherwise(F.lit(LAST_CELL))
+    return F.floor(F.least(F.greatest(value / _cell_size(level, grid), -last), last))
+
+
+def _with_level(shapes: DataFrame, grid: Grid) -> DataFrame:
+    """Keep finite shapes (min_x, max_x, min_y, max_y) and add their ``extent`` and ``level``."""
+    sides = [F.col(c) for c in ("min_x", "max_x", "min_y", "max_y")]
     extent = F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"))
-    leveled = (boxes.filter(_finite(F.col("min_x"), F.col("max_x"), F.col("min_y"), F.col("max_y")))
-               .withColumn("level", level_for_extent(extent, GRID_BASE_M, GRID_RATIO, GRID_LEVELS)))
-    size = _cell_size(F.col("level"))
-    xs = F.sequence(F.floor(F.col("min_x") / size), F.floor(F.col("max_x") / size))
-    ys = F.sequence(F.floor(F.col("min_y") / size), F.floor(F.col("max_y") / size))
-    return (leveled.withColumn("cx", F.explode(xs)).withColumn("cy", F.explode(ys)))
+    needed = F.greatest(extent / grid.span, *[F.abs(c) * PRECISION for c in sides])
+    return shapes.filter(_finite(*sides)).withColumn("extent", extent).withColumn(
+        "level", level_for_extent(needed, CELL_M, grid.ratio, grid.levels))
 
 
-def points_on_grid(points: DataFrame, levels: DataFrame) -> DataFrame:
-    """Place each point (columns x, y) in its cell on every level listed in ``levels``.
+def _in_cells(shapes: DataFrame, grid: Grid, x: tuple[Column, Column], y: tuple[Column, Column]) -> DataFrame:
+    """One row for each cell that the ranges ``x`` and ``y`` touch, with a small margin."""
+    margin = _cell_size(F.col("level"), grid) / 1024
+    ranges = {c: F.sequence(_cell(low - margin, F.col("level"), grid), _cell(high + margin, F.col("level"), grid))
+              for c, (low, high) in (("cx", x), ("cy", y))}
+    return shapes.withColumn("cx", F.explode(ranges["cx"])).withColumn("cy", F.explode(ranges["cy"]))
 
-    ``levels`` has one row per level in use, at most ``GRID_LEVELS`` rows, so it is
-    broadcast with a proven size bound.
+
+def boxes_on_grid(boxes: DataFrame) -> DataFrame:
+    """Cover each box (min_x, max_x, min_y, max_y) with cells; adds ``level``, ``cx``, ``cy``."""
+    return _in_cells(_with_level(boxes, BOX_GRID), BOX_GRID, (F.col("min_x"), F.col("max_x")),
+                     (F.col("min_y"), F.col("max_y")))
+
+
+def segments_on_grid(segments: DataFrame) -> DataFrame:
+    """Cover each segment (ax, ay, bx, by and its box) with the cells along its line.
+
+    A segment is cut into pieces no longer than a cell. A cell that two pieces touch appears twice.
     """
-    all_levels = F.explode(F.array(*[F.lit(i) for i in range(GRID_LEVELS)]))
-    placed = (points.filter(_finite(F.col("x"), F.col("y"))).withColumn("level", all_levels)
-              .join(F.broadcast(levels), "level", "left_semi"))
-    size = _cell_size(F.col("level"))
-    return placed.withColumn("cx", F.floor(F.col("x") / size)).withColumn("cy", F.floor(F.col("y") / size))
+    leveled = _with_level(segments, SEGMENT_GRID)
+    count = F.ceil(F.col("extent") / _cell_size(F.col("level"), SEGMENT_GRID))
+    count = F.least(F.greatest(count, F.lit(1)), F.lit(SEGMENT_GRID.span)).cast("int")
+    pieces = leveled.withColumn("pieces", count).withColumn("piece", F.explode(F.sequence(F.lit(0), count - 1)))
+
+    def side(a: str, b: str) -> tuple[Column, Column]:
+        ends = [F.col(a) * (1 - at) + F.col(b) * at for at in (F.col("piece") / F.col("pieces"),
+                                                               (F.col("piece") + 1) / F.col("pieces"))]
+        return F.least(*ends), F.greatest(*ends)
+
+    return _in_cells(pieces, SEGMENT_GRID, side("ax", "bx"), side("ay", "by"))
+
+
+def points_on_grid(points: DataFrame, grid: Grid) -> DataFrame:
+    """Place each point (x, y) in its cell on every level."""
+    placed = points.filter(_finite(F.col("x"), F.col("y"))).withColumn(
+        "level", F.explode(F.array(*[F.lit(i) for i in range(grid.levels)])))
+    return (placed.withColumn("cx", _cell(F.col("x"), F.col("level"), grid))
+            .withColumn("cy", _cell(F.col("y"), F.col("level"), grid)))
 
 
 def track_boxes(tracks: DataFrame) -> DataFrame:
@@ -73,8 +113,7 @@ def track_boxes(tracks: DataFrame) -> DataFrame:
 def join_bounding_boxes(milestones: DataFrame, tracks: DataFrame) -> DataFrame:
     """(osm_id, track_id) for each milestone inside the bounding box of some row of the track, edges included."""
     cells = boxes_on_grid(track_boxes(tracks))
-    levels = cells.select("level").distinct()
-    pts = points_on_grid(milestones.select("osm_id", F.col("way.x").alias("x"), F.col("way.y").alias("y")), levels)
+    pts = points_on_grid(milestones.select("osm_id", F.col("way.x").alias("x"), F.col("way.y").alias("y")), BOX_GRID)
     pairs = pts.join(cells, ["level", "cx", "cy"]).filter(
         F.col("x").between(F.col("min_x"), F.col("max_x")) & F.col("y").between(F.col("min_y"), F.col("max_y")))
     return pairs.select("osm_id", "track_id").dropDuplicates()
@@ -100,10 +139,9 @@ def locate_on_tracks(milestones: DataFrame, tracks: DataFrame) -> DataFrame:
     One row per milestone and track id: (osm_id, track_id, route_ref, operator, position,
     railway, x, y). Rows of one track that disagree on line or operator keep the smallest.
     """
-    cells = boxes_on_grid(track_segments(tracks))
-    levels = cells.select("level").distinct()
+    cells = segments_on_grid(track_segments(tracks))
     pts = points_on_grid(milestones.select("osm_id", "position", "railway", F.col("way.x").alias("x"),
-                                           F.col("way.y").alias("y")), levels)
+                                           F.col("way.y").alias("y")), SEGMENT_GRID)
     on_segment = (F.col("x").between(F.col("min_x"), F.col("max_x"))
                   & F.col("y").between(F.col("min_y"), F.col("max_y"))
                   & (cross_product(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"), F.col("x"), F.col("y")) == 0))

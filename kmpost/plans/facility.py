@@ -28,7 +28,12 @@ class FacilityTables:
         return cls(fac.build_facility_codes(points), names, fac.build_name_index(names))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, in_dir: str) -> "FacilityTables":
+    def from_folder(cls, spark: SparkSession, in_dir: str, prepared: str | None = None) -> "FacilityTables":
+        """The tables stored in the folder ``prepared`` if given, else built from the snapshot in ``in_dir``."""
+        if prepared:
+            stored = (spark.read.parquet(f"{prepared.rstrip('/')}/{t}") for t in ("facility_codes", "facility_names",
+                                                                                  "name_index"))
+            return cls(*stored)
         return cls.from_snapshot(read_points(spark, in_dir), read_stations(spark, in_dir))
 
 
@@ -112,32 +117,35 @@ def score_facilities(spark: SparkSession, in_dir: str) -> DataFrame:
     return search.score_facilities(_name_like_requests(spark, in_dir), names, fac.build_name_index(names))
 
 
-def search_by_name(spark: SparkSession, in_dir: str) -> DataFrame:
-    """Answers of all name searches: ranked facilities, each request cut to its limit."""
+def search_by_name(spark: SparkSession, in_dir: str, prepared: str | None = None) -> DataFrame:
+    """Answers of all name searches: ranked facilities, each request cut to its limit.
+
+    This and the other searches read the tables of the folder ``prepared`` if given.
+    """
     valid = valid_facility_requests(read_facility_requests(spark, in_dir)).filter(F.col("mode") == "name")
-    names = fac.build_facility_names(read_stations(spark, in_dir))
-    return search.search_by_name(valid, fac.build_name_index(names), names)
+    tables = FacilityTables.from_folder(spark, in_dir, prepared)
+    return search.search_by_name(valid, tables.index, tables.names)
 
 
-def _lookup(spark: SparkSession, in_dir: str, mode: str, column: str) -> DataFrame:
+def _lookup(spark: SparkSession, in_dir: str, mode: str, column: str, prepared: str | None) -> DataFrame:
     valid = valid_facility_requests(read_facility_requests(spark, in_dir)).filter(F.col("mode") == mode)
-    return search.lookup_by_code(valid, fac.build_facility_codes(read_points(spark, in_dir)), column)
+    return search.lookup_by_code(valid, FacilityTables.from_folder(spark, in_dir, prepared).codes, column)
 
 
-def lookup_by_railway_ref(spark: SparkSession, in_dir: str) -> DataFrame:
+def lookup_by_railway_ref(spark: SparkSession, in_dir: str, prepared: str | None = None) -> DataFrame:
     """Answers of all station-code lookups, in osm_id order."""
-    return _lookup(spark, in_dir, "ref", "railway_ref")
+    return _lookup(spark, in_dir, "ref", "railway_ref", prepared)
 
 
-def lookup_by_uic_ref(spark: SparkSession, in_dir: str) -> DataFrame:
+def lookup_by_uic_ref(spark: SparkSession, in_dir: str, prepared: str | None = None) -> DataFrame:
     """Answers of all international station code lookups, in osm_id order."""
-    return _lookup(spark, in_dir, "uic_ref", "uic_ref")
+    return _lookup(spark, in_dir, "uic_ref", "uic_ref", prepared)
 
 
-def search_any(spark: SparkSession, in_dir: str) -> DataFrame:
+def search_any(spark: SparkSession, in_dir: str, prepared: str | None = None) -> DataFrame:
     """Answers of all combined searches (name, station code and international code merged)."""
     valid = valid_facility_requests(read_facility_requests(spark, in_dir)).filter(F.col("mode") == "q")
-    tables = FacilityTables.from_folder(spark, in_dir)
+    tables = FacilityTables.from_folder(spark, in_dir, prepared)
     return search.search_any(valid, tables.index, tables.names, tables.codes).drop("priority")
 
 

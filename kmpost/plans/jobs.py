@@ -20,7 +20,7 @@ from kmpost.operators.locate import locate_milestones
 from kmpost.plans.facility import FacilityTables, facility_answers, valid_facility_requests
 from kmpost.plans.milestone import MilestoneTables, valid_milestone_requests
 from kmpost.schemas import FACILITY_RESULT_COLUMNS, MILESTONE_RESULT_COLUMNS
-from kmpost.session import scratch_dir
+from kmpost.session import checkpoint_root, scratch_dir
 from kmpost.sources import (read_facility_requests, read_milestone_requests, read_point_edits, read_points,
                             read_rail_lines, read_stations, write_table)
 
@@ -33,18 +33,32 @@ def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return out_dir.rstrip("/") if out_dir else scratch_dir(spark, job)
 
 
-def _require_unique(df: DataFrame, keys: list[str], table: str) -> None:
-    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-    if not repeated.isEmpty():
-        raise DuplicateKeyError(f"{table}: key ({', '.join(keys)}) repeats")
+def _require_consistent(rows: DataFrame, table: str) -> None:
+    """Stop if copies of one osm_id differ; identical copies count as one row."""
+    content = F.xxhash64(F.to_json(F.struct(*rows.columns)))
+    copies = rows.groupBy("osm_id").agg(F.min(content).alias("a"), F.max(content).alias("b"))
+    if not copies.filter("a <> b").isEmpty():
+        raise DuplicateKeyError(f"{table}: rows with the same osm_id differ")
 
 
-def _write_counted(spark: SparkSession, tables: list[tuple[str, DataFrame, list[str]]], out: str) -> DataFrame:
-    for name, df, sort_by in tables:
-        write_table(df, f"{out}/{name}", sort_by=sort_by)
+def _write_facility_tables(spark: SparkSession, codes: DataFrame, names: DataFrame, out: str) -> list[str]:
+    """Write codes, names and, from the stored names, the token tables; returns the main tables' names.
+
+    Token tables are clustered by token and name, so a common token spreads over many tasks.
+    """
+    write_table(codes, f"{out}/facility_codes", sort_by=["osm_id"])
+    write_table(names, f"{out}/facility_names", sort_by=["osm_id", "name_key"])
+    stored = spark.read.parquet(f"{out}/facility_names")
+    by_token = ["token", "osm_id", "name_key"]
+    write_table(fac.build_name_postings(stored), f"{out}/name_postings", sort_by=by_token)
+    write_table(fac.build_name_index(stored), f"{out}/name_index", sort_by=by_token)
+    return ["facility_codes", "facility_names", "name_postings"]
+
+
+def _row_counts(spark: SparkSession, tables: list[str], out: str) -> DataFrame:
     counts = [spark.read.parquet(f"{out}/{name}").select(F.lit(name).alias("table_name"),
                                                             F.count(F.lit(1)).alias("row_count"))
-              for name, _, _ in tables]
+              for name in tables]
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)
@@ -57,37 +71,42 @@ def _write_counted(spark: SparkSession, tables: list[tuple[str, DataFrame, list[
 def prepare_facility_tables(spark: SparkSession, in_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write facility_codes, facility_names and name_postings once for many lookups.
 
-    Keys are checked before anything is written. Codes are clustered by osm_id, names by
-    (osm_id, name_key) and postings by token, the keys they are looked up by.
+    Fails before writing anything if rows with the same osm_id differ. The searches and the jobs that answer
+    requests take the output folder as ``prepared``.
     """
     out = _out(spark, out_dir, "facility-tables")
-    tables = FacilityTables.from_folder(spark, in_dir)
-    _require_unique(tables.codes, ["osm_id"], "facility_codes")
-    _require_unique(tables.names, ["osm_id", "name_key"], "facility_names")
-    postings = fac.build_name_postings(tables.names)
-    return _write_counted(spark, [("facility_codes", tables.codes, ["osm_id"]),
-                                  ("facility_names", tables.names, ["osm_id", "name_key"]),
-                                  ("name_postings", postings, ["token"])], out)
+    points, stations = read_points(spark, in_dir), read_stations(spark, in_dir)
+    _require_consistent(points.filter(fac.is_facility(F.col("railway"), F.col("tags"))), "points")
+    _require_consistent(stations, "stations")
+    tables = FacilityTables.from_snapshot(points, stations)
+    return _row_counts(spark, _write_facility_tables(spark, tables.codes, tables.names, out), out)
 
 
 def prepare_milestone_tables(spark: SparkSession, in_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write milestones, usable tracks and markers located on tracks once for many lookups."""
+    """Write milestones, usable tracks and markers located on tracks once for many lookups.
+
+    Fails before writing anything if rows with the same osm_id differ.
+    """
     out = _out(spark, out_dir, "milestone-tables")
-    t = MilestoneTables.from_folder(spark, in_dir)
-    _require_unique(t.milestones, ["osm_id"], "milestones")
-    located = t.located.select("osm_id", "track_id", "route_ref", "operator", "position")
-    return _write_counted(spark, [("milestones", t.milestones, ["osm_id"]), ("tracks", t.tracks, None),
-                                  ("located_markers", located, ["route_ref", "position"])], out)
+    points = read_points(spark, in_dir)
+    _require_consistent(points.filter(ms.is_positioned(F.col("railway"), F.col("tags"))), "points")
+    write_table(ms.build_milestones(points), f"{out}/milestones", sort_by=["osm_id"])
+    write_table(ms.filter_tracks(read_rail_lines(spark, in_dir)), f"{out}/tracks")
+    # The spatial join runs once; the stored result is then clustered for lookups.
+    located = spatial.locate_on_tracks(spark.read.parquet(f"{out}/milestones"), spark.read.parquet(f"{out}/tracks"))
+    checkpoint_root(spark)
+    write_table(located.checkpoint(), f"{out}/located_markers", sort_by=["route_ref", "position", "osm_id"])
+    return _row_counts(spark, ["milestones", "tracks", "located_markers"], out)
 
 
 # --- whole request logs --------------------------------------------------------------------------
 
 
-def facility_request_answers(spark: SparkSession, in_dir: str) -> tuple[DataFrame, DataFrame]:
+def facility_request_answers(spark: SparkSession, in_dir: str, prepared: str | None) -> tuple[DataFrame, DataFrame]:
     """(validated requests, answers with ``has_rank``) of the facility request log."""
     requests = read_facility_requests(spark, in_dir)
     validated = req.validate_facility_requests(requests)
-    answers = facility_answers(valid_facility_requests(requests), FacilityTables.from_folder(spark, in_dir))
+    answers = facility_answers(valid_facility_requests(requests), FacilityTables.from_folder(spark, in_dir, prepared))
     return validated, answers
 
 
@@ -98,29 +117,32 @@ def _summary(spark: SparkSession, validated: DataFrame, results_path: str, colum
             .select(*columns, F.coalesce("result_count", F.lit(0)).alias("result_count")))
 
 
-def answer_facility_requests(spark: SparkSession, in_dir: str, out_dir: str | None = None) -> DataFrame:
+def answer_facility_requests(spark: SparkSession, in_dir: str, out_dir: str | None = None,
+                             prepared: str | None = None) -> DataFrame:
     """Answer the whole facility request log: writes ``results`` and ``rejected`` tables.
 
     Returns (request_id, mode, error_type, result_count) per distinct request.
     """
     out = _out(spark, out_dir, "facility-answers")
-    validated, answers = facility_request_answers(spark, in_dir)
+    validated, answers = facility_request_answers(spark, in_dir, prepared)
     write_table(answers.select(*FACILITY_RESULT_COLUMNS), f"{out}/results")
     write_table(validated.filter(F.col("error_type").isNotNull()).select("request_id", "error_type"),
                 f"{out}/rejected")
     return _summary(spark, validated, f"{out}/results", ["request_id", "mode", "error_type"])
 
 
-def export_facility_responses(spark: SparkSession, in_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_facility_responses(spark: SparkSession, in_dir: str, out_dir: str | None = None,
+                              prepared: str | None = None) -> DataFrame:
     """Render every facility request's answer as the service's JSON body; one JSON document per request."""
     out = _out(spark, out_dir, "facility-responses")
-    validated, answers = facility_request_answers(spark, in_dir)
+    validated, answers = facility_request_answers(spark, in_dir, prepared)
     bodies = export.responses(validated, export.facility_result_json(answers))
     bodies.write.json(f"{out}/responses")
     return spark.read.schema("request_id bigint, status int, body string").json(f"{out}/responses")
 
 
-def answer_milestone_requests(spark: SparkSession, in_dir: str, out_dir: str | None = None) -> DataFrame:
+def answer_milestone_requests(spark: SparkSession, in_dir: str, out_dir: str | None = None,
+                              prepared: str | None = None) -> DataFrame:
     """Answer the whole mileage request log: writes ``results`` and ``rejected`` tables.
 
     Returns (request_id, error_type, result_count) per distinct request.
@@ -128,19 +150,22 @@ def answer_milestone_requests(spark: SparkSession, in_dir: str, out_dir: str | N
     out = _out(spark, out_dir, "milestone-answers")
     requests = read_milestone_requests(spark, in_dir)
     validated = req.validate_milestone_requests(requests)
-    answers = locate_milestones(valid_milestone_requests(requests), MilestoneTables.from_folder(spark, in_dir).located)
+    located = MilestoneTables.from_folder(spark, in_dir, prepared).located
+    answers = locate_milestones(valid_milestone_requests(requests), located)
     write_table(answers.select(*MILESTONE_RESULT_COLUMNS), f"{out}/results")
     write_table(validated.filter(F.col("error_type").isNotNull()).select("request_id", "error_type"),
                 f"{out}/rejected")
     return _summary(spark, validated, f"{out}/results", ["request_id", "error_type"])
 
 
-def export_milestone_responses(spark: SparkSession, in_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_milestone_responses(spark: SparkSession, in_dir: str, out_dir: str | None = None,
+                               prepared: str | None = None) -> DataFrame:
     """Render every mileage request's answer as the service's JSON body; one JSON document per request."""
     out = _out(spark, out_dir, "milestone-responses")
     requests = read_milestone_requests(spark, in_dir)
     validated = req.validate_milestone_requests(requests)
-    answers = locate_milestones(valid_milestone_requests(requests), MilestoneTables.from_folder(spark, in_dir).located)
+    located = MilestoneTables.from_folder(spark, in_dir, prepared).located
+    answers = locate_milestones(valid_milestone_requests(requests), located)
     bodies = export.responses(validated, export.milestone_result_json(answers))
     bodies.write.json(f"{out}/responses")
     return spark.read.schema("request_id bigint, status int, body string").json(f"{out}/responses")
@@ -177,10 +202,7 @@ def refresh_facility_tables(spark: SparkSession, in_dir: str, out_dir: str | Non
     new_points = spark.read.parquet(f"{out}/points")
     stations = _edited_stations(read_stations(spark, in_dir), new_points, edits)
     new = FacilityTables.from_snapshot(new_points, stations)
-    prepare = [("facility_codes", new.codes, ["osm_id"]), ("facility_names", new.names, ["osm_id", "name_key"]),
-               ("name_postings", fac.build_name_postings(new.names), ["token"])]
-    for name, df, sort_by in prepare:
-        write_table(df, f"{out}/{name}", sort_by=sort_by)
+    _write_facility_tables(spark, new.codes, new.names, out)
     changes = ed.diff_by_key(fac.build_facility_codes(points), spark.read.parquet(f"{out}/facility_codes"))
     write_table(changes, f"{out}/changes")
     return spark.read.parquet(f"{out}/changes")
@@ -189,14 +211,15 @@ def refresh_facility_tables(spark: SparkSession, in_dir: str, out_dir: str | Non
 def refresh_milestone_tables(spark: SparkSession, in_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recompute milestones and located markers after map edits into a new location and list changed markers."""
     out = _out(spark, out_dir, "milestone-refresh")
+    checkpoint_root(spark)
     points, edits = read_points(spark, in_dir), read_point_edits(spark, in_dir)
     write_table(ed.apply_edits(points, edits), f"{out}/points", sort_by=["osm_id"])
     new_points = spark.read.parquet(f"{out}/points")
     milestones = ms.build_milestones(new_points)
     write_table(milestones, f"{out}/milestones", sort_by=["osm_id"])
     tracks = ms.filter_tracks(read_rail_lines(spark, in_dir))
-    located = spatial.join_points_on_tracks(spark.read.parquet(f"{out}/milestones"), tracks)
-    write_table(located, f"{out}/located_markers", sort_by=["route_ref", "position"])
+    located = spatial.locate_on_tracks(spark.read.parquet(f"{out}/milestones"), tracks)
+    write_table(located.checkpoint(), f"{out}/located_markers", sort_by=["route_ref", "position", "osm_id"])
     changes = ed.diff_by_key(ms.build_milestones(points), spark.read.parquet(f"{out}/milestones"))
     write_table(changes, f"{out}/changes")
     return spark.read.parquet(f"{out}/changes")

@@ -29,7 +29,11 @@ class MilestoneTables:
         return cls(milestones, tracks, spatial.locate_on_tracks(milestones, tracks))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, in_dir: str) -> "MilestoneTables":
+    def from_folder(cls, spark: SparkSession, in_dir: str, prepared: str | None = None) -> "MilestoneTables":
+        """The tables stored in the folder ``prepared`` if given, else built from the snapshot in ``in_dir``."""
+        if prepared:
+            return cls(*(spark.read.parquet(f"{prepared.rstrip('/')}/{t}")
+                         for t in ("milestones", "tracks", "located_markers")))
         return cls.from_snapshot(read_points(spark, in_dir), read_rail_lines(spark, in_dir))
 
 
@@ -39,7 +43,7 @@ def valid_milestone_requests(requests: DataFrame) -> DataFrame:
 
 def validate_milestone_requests(spark: SparkSession, in_dir: str) -> DataFrame:
     """Label each mileage lookup valid (ref, position, limit) or rejected (error_type)."""
-    return req.validate_milestone_requests(read_milestone_requests(spark, in_dir)).drop("position_decimal")
+    return req.validate_milestone_requests(read_milestone_requests(spark, in_dir)).drop("position_decimal", "position_rest")
 
 
 def filter_positioned_features(spark: SparkSession, in_dir: str) -> DataFrame:
@@ -97,10 +101,13 @@ def join_mileage_band(spark: SparkSession, in_dir: str) -> DataFrame:
     return locate.join_mileage_band(valid, MilestoneTables.from_folder(spark, in_dir).located)
 
 
-def locate_milestones(spark: SparkSession, in_dir: str) -> DataFrame:
-    """Answers of all mileage lookups: the mapped markers nearest the kilometre, per operator."""
+def locate_milestones(spark: SparkSession, in_dir: str, prepared: str | None = None) -> DataFrame:
+    """Answers of all mileage lookups: the mapped markers nearest the kilometre, per operator.
+
+    Reads the markers stored in the folder ``prepared`` if given.
+    """
     valid = valid_milestone_requests(read_milestone_requests(spark, in_dir))
-    return locate.locate_milestones(valid, MilestoneTables.from_folder(spark, in_dir).located)
+    return locate.locate_milestones(valid, MilestoneTables.from_folder(spark, in_dir, prepared).located)
 
 
 def line_mileage_summary(spark: SparkSession, in_dir: str) -> DataFrame:

@@ -9,11 +9,8 @@ WITH names AS (
 WITH f AS (
   SELECT DISTINCT ON (osm_id) * FROM stations
   WHERE tags IS NOT NULL AND (
-        coalesce(railway IN ('station', 'halt', 'tram_stop', 'service_station', 'yard', 'junction', 'spur_junction', 'crossover', 'site'), false)
-     OR coalesce(tags['disused:railway'] IN ('station', 'halt', 'tram_stop', 'service_station', 'yard', 'junction', 'spur_junction', 'crossover', 'site'), false)
-     OR coalesce(tags['abandoned:railway'] IN ('station', 'halt', 'tram_stop', 'service_station', 'yard', 'junction', 'spur_junction', 'crossover', 'site'), false)
-     OR coalesce(tags['proposed:railway'] IN ('station', 'halt', 'tram_stop', 'service_station', 'yard', 'junction', 'spur_junction', 'crossover', 'site'), false)
-     OR coalesce(tags['razed:railway'] IN ('station', 'halt', 'tram_stop', 'service_station', 'yard', 'junction', 'spur_junction', 'crossover', 'site'), false))
+        list_has_any(['station', 'halt', 'tram_stop', 'service_station', 'yard', 'junction', 'spur_junction', 'crossover', 'site'],
+                   [railway, tags['disused:railway'], tags['abandoned:railway'], tags['proposed:railway'], tags['razed:railway']]))
   ORDER BY osm_id
 ), kv AS (
   SELECT f.*, unnest(map_entries(tags)) AS e FROM f

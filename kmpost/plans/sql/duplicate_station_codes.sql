@@ -2,11 +2,8 @@
 WITH codes AS (
 WITH f AS (
   SELECT DISTINCT ON (osm_id) * FROM points
-  WHERE (coalesce(railway IN ('station', 'halt', 'tram_stop', 'service_station', 'yard', 'junction', 'spur_junction', 'crossover', 'site'), false)
-      OR coalesce(tags['disused:railway'] IN ('station', 'halt', 'tram_stop', 'service_station', 'yard', 'junction', 'spur_junction', 'crossover', 'site'), false)
-      OR coalesce(tags['abandoned:railway'] IN ('station', 'halt', 'tram_stop', 'service_station', 'yard', 'junction', 'spur_junction', 'crossover', 'site'), false)
-      OR coalesce(tags['proposed:railway'] IN ('station', 'halt', 'tram_stop', 'service_station', 'yard', 'junction', 'spur_junction', 'crossover', 'site'), false)
-      OR coalesce(tags['razed:railway'] IN ('station', 'halt', 'tram_stop', 'service_station', 'yard', 'junction', 'spur_junction', 'crossover', 'site'), false))
+  WHERE (list_has_any(['station', 'halt', 'tram_stop', 'service_station', 'yard', 'junction', 'spur_junction', 'crossover', 'site'],
+                   [railway, tags['disused:railway'], tags['abandoned:railway'], tags['proposed:railway'], tags['razed:railway']]))
     AND (coalesce(map_contains(tags, 'railway:ref'), false) OR coalesce(map_contains(tags, 'uic_ref'), false))
   ORDER BY osm_id
 )
