@@ -1,61 +1,102 @@
-"""Streaming jobs restart without loss or repetition and end equal to the batch jobs."""
+"""Streams that stop, fail or get more input continue without loss or repetition and end equal to the batch jobs."""
 
-import tempfile
-
-from pyspark.sql import Window
+import pytest
 from pyspark.sql import functions as F
 
 from kmpost.operators import edits as ed
+from kmpost.operators import facilities, milestones
+from kmpost.operators.locate import locate_milestones
 from kmpost.plans.facility import FacilityTables, facility_answers, valid_facility_requests
-from kmpost.sources import read_facility_requests, read_point_edits, read_points, read_stations
+from kmpost.plans.milestone import MilestoneTables, valid_milestone_requests
+from kmpost.sources import (read_facility_requests, read_milestone_requests, read_point_edits, read_points,
+                            read_rail_lines, read_stations)
 from kmpost.streaming import jobs as streaming
 from tests.conftest import data_dir
 from tests.frames import spark_rows
 
+SOURCE = data_dir("odd")
+
+
+class Inbox:
+    """An input folder whose stream tables arrive in parts; each part repeats some rows of the one before."""
+
+    def __init__(self, spark, folder):
+        self.spark, self.folder = spark, str(folder)
+        for name in ("points", "stations", "rail_lines"):
+            spark.read.parquet(f"{SOURCE}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+
+    def deliver(self, tables, part):
+        for table in tables:
+            rows = self.spark.read.parquet(f"{SOURCE}/{table}.parquet")
+            turn = F.pmod(F.xxhash64(rows.columns[0]), F.lit(10))
+            chosen = turn < 4 if part == 0 else turn >= 3
+            rows.filter(chosen).coalesce(1).write.mode("append").parquet(f"{self.folder}/{table}.parquet")
+
+
+def hourly(spark):
+    edits = read_point_edits(spark, SOURCE).dropDuplicates(["edit_id"])
+    return edits.groupBy(F.window("changed_at", "1 hour").start.alias("window_start"), "action").agg(F.count("*").alias("edits"))
+
+
+def ten_minutes(spark):
+    logs = [read(spark, SOURCE).dropDuplicates(["request_id"]).select(F.lit(name).alias("endpoint"), "requested_at")
+            for name, read in (("facility", read_facility_requests), ("milestone", read_milestone_requests))]
+    return logs[0].unionByName(logs[1]).groupBy(
+        "endpoint", F.window("requested_at", "10 minutes").start.alias("window_start")).agg(F.count("*").alias("requests"))
+
+
+def edited(spark):
+    return ed.apply_edits(read_points(spark, SOURCE), read_point_edits(spark, SOURCE))
+
+
+def found_facilities(spark):
+    tables = FacilityTables.from_snapshot(read_points(spark, SOURCE), read_stations(spark, SOURCE))
+    return facility_answers(valid_facility_requests(read_facility_requests(spark, SOURCE)), tables)
+
+
+def found_markers(spark):
+    tables = MilestoneTables.from_snapshot(read_points(spark, SOURCE), read_rail_lines(spark, SOURCE))
+    return locate_milestones(valid_milestone_requests(read_milestone_requests(spark, SOURCE)), tables.located)
+
+
+STREAMS = [
+    (streaming.edit_activity_hourly, ["point_edits"], hourly),
+    (streaming.request_counts_10min, ["facility_requests", "milestone_requests"], ten_minutes),
+    (streaming.stream_point_edits, ["point_edits"], edited),
+    (streaming.stream_facility_codes, ["point_edits"], lambda s: facilities.build_facility_codes(edited(s))),
+    (streaming.stream_milestones, ["point_edits"], lambda s: milestones.build_milestones(edited(s))),
+    (streaming.stream_facility_requests, ["facility_requests"], found_facilities),
+    (streaming.stream_milestone_requests, ["milestone_requests"], found_markers),
+]
+
+
+@pytest.mark.parametrize("job, tables, batch", STREAMS, ids=[j.__name__ for j, _, _ in STREAMS])
+def test_second_run_takes_only_what_is_new(spark, tmp_path, job, tables, batch):
+    inbox = Inbox(spark, tmp_path / "in")
+    inbox.deliver(tables, 0)
+    first = spark_rows(job(spark, inbox.folder, str(tmp_path / "out"), files_per_trigger=1))
+    inbox.deliver(tables, 1)
+    final = job(spark, inbox.folder, str(tmp_path / "out"), files_per_trigger=1)
+    assert len(list((tmp_path / "out/_checkpoint/commits").glob("[0-9]*"))) >= 2
+    assert spark_rows(final) == spark_rows(batch(spark).select(*final.columns)) != first
+
+
+def test_failed_batch_is_taken_again(spark, tmp_path, monkeypatch):
+    inbox = Inbox(spark, tmp_path / "in")
+    inbox.deliver(["facility_requests"], 0)
+    streaming.stream_facility_requests(spark, inbox.folder, str(tmp_path / "out"))
+    inbox.deliver(["facility_requests"], 1)
+    write, calls = streaming._write_batch, []
+
+    def fail_halfway(df, path, batch_id):
+        calls.append(path)
+        if len(calls) == 2:
+            raise OSError("made-up fault after the results are written, before the rejections")
+        write(df, path, batch_id)
 
-def split_input(spark, source, table, parts=3):
-    """A new input folder whose ``table`` is split into several files, in arrival order."""
-    folder = tempfile.mkdtemp(prefix="kmpost-stream-in-")
-    for name in ["points", "stations", "rail_lines"]:
-        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
-    df = spark.read.parquet(f"{source}/{table}.parquet")
-    order = "received_at" if "received_at" in df.columns else "requested_at"
-    bucket = F.ntile(parts).over(Window.orderBy(order, df.columns[0]))
-    staged = df.withColumn("_part", bucket)
-    for part in range(1, parts + 1):
-        (staged.filter(F.col("_part") == part).drop("_part").coalesce(1)
-         .write.mode("append").parquet(f"{folder}/{table}.parquet"))
-    return folder
-
-
-def test_point_edit_stream_restarts_and_equals_batch(spark):
-    source = data_dir("odd")
-    folder = split_input(spark, source, "point_edits")
-    out = tempfile.mkdtemp(prefix="kmpost-stream-out-")
-    streaming.stream_point_edits(spark, folder, out, files_per_trigger=1, once=True)
-    final = streaming.stream_point_edits(spark, folder, out, files_per_trigger=1)
-    batch = ed.apply_edits(read_points(spark, source), read_point_edits(spark, source))
-    assert spark_rows(final) == spark_rows(batch)
-
-
-def test_edit_counts_count_redeliveries_once(spark):
-    source = data_dir("odd")
-    folder = split_input(spark, source, "point_edits")
-    out = tempfile.mkdtemp(prefix="kmpost-stream-out-")
-    streaming.edit_activity_hourly(spark, folder, out, files_per_trigger=1, once=True)
-    got = streaming.edit_activity_hourly(spark, folder, out, files_per_trigger=1)
-    edits = read_point_edits(spark, source).dropDuplicates(["edit_id"])
-    expected = (edits.groupBy(F.window("changed_at", "1 hour").start.alias("window_start"), "action")
-                .agg(F.count(F.lit(1)).alias("edits")))
-    assert spark_rows(got.select(*expected.columns)) == spark_rows(expected)
-
-
-def test_facility_request_stream_equals_batch(spark):
-    source = data_dir("odd")
-    folder = split_input(spark, source, "facility_requests")
-    out = tempfile.mkdtemp(prefix="kmpost-stream-out-")
-    streaming.stream_facility_requests(spark, folder, out, files_per_trigger=1, once=True)
-    final = streaming.stream_facility_requests(spark, folder, out, files_per_trigger=1)
-    tables = FacilityTables.from_snapshot(read_points(spark, source), read_stations(spark, source))
-    batch = facility_answers(valid_facility_requests(read_facility_requests(spark, source)), tables)
-    assert spark_rows(final) == spark_rows(batch.select(*final.columns))
+    monkeypatch.setattr(streaming, "_write_batch", fail_halfway)
+    with pytest.raises(Exception, match="made-up fault"):
+        streaming.stream_facility_requests(spark, inbox.folder, str(tmp_path / "out"))
+    monkeypatch.undo()
+    final = streaming.stream_facility_requests(spark, inbox.folder, str(tmp_path / "out"))
+    assert spark_rows(final) == spark_rows(found_facilities(spark).select(*final.columns))
