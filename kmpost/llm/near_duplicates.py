@@ -268,7 +268,9 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, similarity: float =
     Texts without words are no duplicates of each other, but of rows with equal doc_id and text one stays.
     """
     found = _classify(spark, docs, similarity, width)
-    own = F.struct(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"))
+    # A row without doc_id stands for its class only if all of them lack it.
+    own = F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("kept_id"),
+                   F.col("text_key").alias("kept_key"))
     kept = (found.filter("label is not null").groupBy("label").agg(F.min(own).alias("kept")).select("kept.*")
             .unionByName(found.filter("label is null").select(own.alias("kept")).select("kept.*")).distinct())
     whole = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct(*docs.columns).alias("row"))
