@@ -100,4 +100,5 @@ def test_hilbert_curve_visits_neighbours():
 def test_pipeline_over_odd_rows(spark, tmp_path):
     spark.createDataFrame(ROWS, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, 0)], "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
-    assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} >= {1, 3, 4, 5, 6, 7}
+    # Document 2 repeats document 1, and the mix has no room for both documents of source a.
+    assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {1, 3, 4, 5, 6}
