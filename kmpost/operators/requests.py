@@ -36,12 +36,13 @@ def _limit_errors(limit: Column) -> Column:
             .when(limit.isNotNull() & (value < 0), F.lit("limit_negative")))
 
 
-def validate_facility_requests(requests: DataFrame) -> DataFrame:
+def validate_facility_requests(requests: DataFrame, *carried: str) -> DataFrame:
     """(request_id, mode, term, limit, error_type), one row per request id.
 
     Exactly one of q, name, ref and uic_ref must be given (non-null, non-empty); then the
     limit must be an integer text between 0 and 200; name and combined searches must not
     contain the wildcard characters ``%`` or ``_``. The first failing check names the error.
+    Columns named in ``carried`` are kept as they are.
     """
     reqs = one_row_per_request(requests)
     given = [_given(F.col(p)) for p in SEARCH_PARAMETERS]
@@ -56,13 +57,13 @@ def validate_facility_requests(requests: DataFrame) -> DataFrame:
              .otherwise(F.coalesce(limit_error, F.when(wildcard, F.lit("wildcard_in_query")))))
     limit = F.coalesce(integer_value(F.col("limit")), F.lit(FACILITY_DEFAULT_LIMIT)).cast("int")
     labelled = reqs.select("request_id", mode.alias("mode"), term.alias("term"), limit.alias("limit"),
-                           error.alias("error_type"))
+                           error.alias("error_type"), *carried)
     ok = F.col("error_type").isNull()
     return labelled.select("request_id",
                            F.when(ok, F.col("mode")).alias("mode"),
                            F.when(ok, F.col("term")).alias("term"),
                            F.when(ok, F.col("limit")).alias("limit"),
-                           "error_type")
+                           "error_type", *carried)
 
 
 def normalize_requests(requests: DataFrame) -> DataFrame:
@@ -75,11 +76,11 @@ def normalize_requests(requests: DataFrame) -> DataFrame:
                             tokens_of_normalized(normalized).alias("tokens"))
 
 
-def validate_milestone_requests(requests: DataFrame) -> DataFrame:
+def validate_milestone_requests(requests: DataFrame, *carried: str) -> DataFrame:
     """(request_id, ref, position, limit, error_type), one row per request id.
 
     Keeps ``position_text`` and its exact decimal value for the mileage band, which is
-    computed in decimal before it is rounded to double.
+    computed in decimal before it is rounded to double. Columns named in ``carried`` are kept as they are.
     """
     reqs = one_row_per_request(requests)
     pos = F.col("position")
@@ -89,7 +90,7 @@ def validate_milestone_requests(requests: DataFrame) -> DataFrame:
     limit = F.coalesce(integer_value(F.col("limit")), F.lit(MILESTONE_DEFAULT_LIMIT)).cast("int")
     labelled = reqs.select("request_id", "ref", float_value(pos).alias("position"), limit.alias("limit"),
                            decimal_value(pos).alias("position_decimal"), decimal_rest(pos).alias("position_rest"),
-                           error.alias("error_type"))
+                           error.alias("error_type"), *carried)
     ok = F.col("error_type").isNull()
     return labelled.select("request_id",
                            F.when(ok, F.col("ref")).alias("ref"),
@@ -97,4 +98,4 @@ def validate_milestone_requests(requests: DataFrame) -> DataFrame:
                            F.when(ok, F.col("limit")).alias("limit"),
                            "error_type",
                            F.when(ok, F.col("position_decimal")).alias("position_decimal"),
-                           F.when(ok, F.col("position_rest")).alias("position_rest"))
+                           F.when(ok, F.col("position_rest")).alias("position_rest"), *carried)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kmpost.functions.geo import latitude, longitude
@@ -10,7 +10,6 @@ from kmpost.functions.text import tokens
 from kmpost.operators import facilities as fac
 from kmpost.operators import requests as req
 from kmpost.operators import search
-from kmpost.schemas import FACILITY_RESULT_COLUMNS
 from kmpost.sources import read_facility_requests, read_points, read_stations
 
 
@@ -37,12 +36,12 @@ class FacilityTables:
         return cls.from_snapshot(read_points(spark, in_dir), read_stations(spark, in_dir))
 
 
-def valid_facility_requests(requests: DataFrame) -> DataFrame:
+def valid_facility_requests(requests: DataFrame, *carried: str) -> DataFrame:
     """Accepted requests (request_id, mode, term, limit) with the tokens of name and combined terms."""
-    valid = req.validate_facility_requests(requests).filter(F.col("error_type").isNull())
+    valid = req.validate_facility_requests(requests, *carried).filter(F.col("error_type").isNull())
     term_tokens = F.when(F.col("mode").isin("name", "q"), tokens(F.col("term"))).otherwise(
         F.array().cast("array<string>"))
-    return valid.select("request_id", "mode", "term", "limit", term_tokens.alias("tokens"))
+    return valid.select("request_id", "mode", "term", "limit", term_tokens.alias("tokens"), *carried)
 
 
 def facility_answers(valid: DataFrame, tables: FacilityTables) -> DataFrame:

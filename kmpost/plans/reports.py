@@ -21,33 +21,27 @@ def utc_day(ts: Column) -> Column:
 
 def _term_keys(spark: SparkSession, in_dir: str) -> DataFrame:
     """(request_id, day, term_key) of accepted name and combined searches with tokens."""
-    requests = read_facility_requests(spark, in_dir)
-    valid = valid_facility_requests(requests).filter(F.col("mode").isin("name", "q") & (F.size("tokens") > 0))
-    days = req.one_row_per_request(requests).select("request_id", utc_day(F.col("requested_at")).alias("day"))
-    return valid.join(days, "request_id").select("request_id", "day",
-                                                 F.array_join("tokens", " ").alias("term_key"))
+    valid = valid_facility_requests(read_facility_requests(spark, in_dir), "requested_at")
+    return (valid.filter(F.col("mode").isin("name", "q") & (F.size("tokens") > 0))
+            .select("request_id", utc_day(F.col("requested_at")).alias("day"), F.array_join("tokens", " ").alias("term_key")))
 
 
 def facility_request_outcomes_daily(spark: SparkSession, in_dir: str) -> DataFrame:
     """Daily counts of facility searches by mode, or by rejection reason."""
-    requests = read_facility_requests(spark, in_dir)
-    validated = req.validate_facility_requests(requests)
-    days = req.one_row_per_request(requests).select("request_id", utc_day(F.col("requested_at")).alias("day"))
-    return (validated.join(days, "request_id")
-            .groupBy("day", F.coalesce("mode", "error_type").alias("outcome"))
+    validated = req.validate_facility_requests(read_facility_requests(spark, in_dir), "requested_at")
+    return (validated.groupBy(utc_day(F.col("requested_at")).alias("day"), F.coalesce("mode", "error_type").alias("outcome"))
             .agg(F.count(F.lit(1)).alias("requests")))
 
 
 def milestone_request_outcomes_daily(spark: SparkSession, in_dir: str) -> DataFrame:
     """Daily counts of mileage lookups: rejection reason, or found / empty."""
     requests = read_milestone_requests(spark, in_dir)
-    validated = req.validate_milestone_requests(requests)
+    validated = req.validate_milestone_requests(requests, "requested_at")
     answers = locate_milestones(valid_milestone_requests(requests), MilestoneTables.from_folder(spark, in_dir).located)
     found = answers.select("request_id").distinct().withColumn("found", F.lit(True))
-    days = req.one_row_per_request(requests).select("request_id", utc_day(F.col("requested_at")).alias("day"))
     outcome = F.coalesce(F.col("error_type"), F.when(F.col("found"), F.lit("found")).otherwise(F.lit("empty")))
-    return (validated.join(days, "request_id").join(found, "request_id", "left")
-            .groupBy("day", outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("requests")))
+    return (validated.join(found, "request_id", "left")
+            .groupBy(utc_day(F.col("requested_at")).alias("day"), outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("requests")))
 
 
 def zero_result_searches(spark: SparkSession, in_dir: str) -> DataFrame:
