@@ -67,16 +67,17 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     Draws about ``LANGUAGE_ROWS`` texts of each language and ``TRAINING_ROWS`` in all.
     """
     known = docs.filter("lang is not null and text is not null")
-    counts = known.groupBy("lang").agg(F.count("*").alias("n"))
-    languages = counts.count()
-    each = min(LANGUAGE_ROWS, TRAINING_ROWS // max(1, languages))
+    # One small row for each language, of which the model holds several centroids anyway.
+    counts = known.groupBy("lang").agg(F.count("*").alias("n")).collect()
+    each = min(LANGUAGE_ROWS, TRAINING_ROWS // max(1, len(counts)))
+    shares = docs.sparkSession.createDataFrame([(r["lang"], each / r["n"]) for r in counts], "lang string, share double")
     draw = F.pmod(F.xxhash64(F.lit("language"), "doc_id", F.length("text")), F.lit(1 << 30)) / float(1 << 30)
 
     @F.pandas_udf("binary")
     def count_runs(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: character_counts(t, FEATURES).astype(np.float32).tobytes())
 
-    sample = (known.select("doc_id", "text", "lang").join(counts, "lang").filter(draw < F.lit(each) / F.col("n"))
+    sample = (known.select("doc_id", "text", "lang").join(F.broadcast(shares), "lang").filter(draw < F.col("share"))
               .select("lang", count_runs("text").alias("runs")).collect())
     sample = sorted((r["lang"], bytes(r["runs"])) for r in sample)
     runs = np.array([np.frombuffer(r, np.float32) for _, r in sample]).reshape(len(sample), FEATURES)
