@@ -29,8 +29,6 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 WORD = r"\p{L}{4,}+"
 #: Characters on each side of an entity in which words count as near it.
 WINDOW = 80
-#: Different texts in which a word must stand near an entity before it can disclose it.
-SUPPORT = 3
 #: Share of an entity's information that a word may give away.
 DISCLOSURE = 0.9
 
@@ -94,7 +92,9 @@ def find_patterns(texts: DataFrame) -> DataFrame:
 def disclosing_terms(spark: SparkSession, docs: DataFrame, found: DataFrame) -> DataFrame:
     """(entity, term): words of ``docs`` (text) that disclose an entity of ``found`` (text, text_key, base).
 
-    Counts are of different texts. All words of all texts count for a word's frequency.
+    Counts are of different texts. All words of all texts count for a word's frequency. A word counts as if one more
+    text held it without the entity: a single meeting proves little in a small corpus and much in a large one, so
+    entities of one text are protected too.
     """
     folder = scratch_dir(spark, "disclosing-terms")
     around = F.substring(F.col("text"), F.greatest(F.col("span.start") + 1 - WINDOW, F.lit(1)),
@@ -104,7 +104,7 @@ def disclosing_terms(spark: SparkSession, docs: DataFrame, found: DataFrame) ->
                     F.array_distinct(F.regexp_extract_all(F.lower(F.replace(around, F.col("span.value"), F.lit(" "))),
                                                           F.lit(WORD), F.lit(0))).alias("terms")))
     together = (near.select("text_key", "entity", F.explode("terms").alias("term")).distinct()
-                .groupBy("entity", "term").agg(F.count("*").alias("both")).filter(F.col("both") >= SUPPORT))
+                .groupBy("entity", "term").agg(F.count("*").alias("both")))
     entities = near.select("text_key", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
     together.join(entities, "entity").write.parquet(f"{folder}/together")
     together = spark.read.parquet(f"{folder}/together")
@@ -113,7 +113,7 @@ def disclosing_terms(spark: SparkSession, docs: DataFrame, found: DataFrame) ->
                  .groupBy("term").agg(F.count("*").alias("with_term")))
     texts = docs.agg(F.count("*").alias("texts")).first()["texts"]
     information = F.log(F.greatest(F.lit(texts) / F.col("with_entity"), F.lit(1.0)))
-    shared = F.log(F.lit(texts) * F.col("both") / (F.col("with_entity") * F.col("with_term")))
+    shared = F.log(F.lit(texts) * F.col("both") / (F.col("with_entity") * (F.col("with_term") + 1)))
     return (together.join(frequency, "term").filter((information > 0) & (shared >= F.lit(DISCLOSURE) * information))
             .select("entity", "term"))
 
