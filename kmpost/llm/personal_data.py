@@ -89,10 +89,15 @@ def find_patterns(texts: DataFrame) -> DataFrame:
     return matched.withColumn("base", F.array_sort(F.concat(*spans))).drop("found")
 
 
+def _text_key(text: Column) -> Column:
+    """Stands for a text; copies have the same."""
+    return F.struct(F.xxhash64(text), F.hash(text), F.length(text)).cast("string")
+
+
 def disclosing_terms(spark: SparkSession, docs: DataFrame, found: DataFrame) -> DataFrame:
     """(entity, term): words of ``docs`` (text) that disclose an entity of ``found`` (text, text_key, base).
 
-    Counts are of different texts. All words of all texts count for a word's frequency. A word counts as if one more
+    Counts are of different texts, however many copies there are. All words of all texts count for a word's frequency. A word counts as if one more
     text held it without the entity: a single meeting proves little in a small corpus and much in a large one, so
     entities of one text are protected too.
     """
@@ -108,10 +113,11 @@ def disclosing_terms(spark: SparkSession, docs: DataFrame, found: DataFrame) ->
     entities = near.select("text_key", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
     together.join(entities, "entity").write.parquet(f"{folder}/together")
     together = spark.read.parquet(f"{folder}/together")
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
+    different = docs.select(_text_key(F.col("text")).alias("text_key"), "text").dropDuplicates(["text_key"])
+    words = different.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
     frequency = (words.join(together.select("term").distinct(), "term", "left_semi")
                  .groupBy("term").agg(F.count("*").alias("with_term")))
-    texts = docs.agg(F.count("*").alias("texts")).first()["texts"]
+    texts = docs.select(_text_key(F.col("text"))).distinct().count()
     information = F.log(F.greatest(F.lit(texts) / F.col("with_entity"), F.lit(1.0)))
     shared = F.log(F.lit(texts) * F.col("both") / (F.col("with_entity") * (F.col("with_term") + 1)))
     return (together.join(frequency, "term").filter((information > 0) & (shared >= F.lit(DISCLOSURE) * information))
@@ -126,8 +132,7 @@ def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     folder = scratch_dir(spark, "personal-data")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    key = F.struct(F.xxhash64("text"), F.hash("text"), F.length("text")).cast("string")
-    find_patterns(texts).select("doc_id", key.alias("text_key"), "base",
+    find_patterns(texts).select("doc_id", _text_key(F.col("text")).alias("text_key"), "base",
                                 F.when(F.size("base") > 0, F.col("text")).alias("text")).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
     holding = found.filter("text is not null").dropDuplicates(["text_key"])
@@ -165,7 +170,6 @@ def redacted_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     find_personal_data(spark, docs.select("doc_id", "text")).filter(F.size("spans") > 0).select(
         "text_key", "spans").dropDuplicates(["text_key"]).write.parquet(folder)
     text = F.coalesce("text", F.lit(""))
-    key = F.struct(F.xxhash64(text), F.hash(text), F.length(text)).cast("string")
     labels = F.array(*[F.lit(f"[{k}]") for k in KINDS], F.lit(""))
 
     def replace(state: Column, span: Column) -> Column:
@@ -178,7 +182,7 @@ def redacted_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     clean = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace)
     spans = spark.read.parquet(folder).withColumnRenamed("text_key", "found_key")
-    joined = docs.withColumn("own_key", key).join(spans, F.col("own_key") == F.col("found_key"), "left")
+    joined = docs.withColumn("own_key", _text_key(text)).join(spans, F.col("own_key") == F.col("found_key"), "left")
     joined = joined.withColumn("clean", F.when(F.col("spans").isNotNull(), clean))
     text = F.when(F.col("clean").isNull(), F.col("text")).otherwise(
         F.concat("clean.out", F.substring(F.col("text"), F.col("clean.at") + 1, F.length("text"))))

@@ -22,3 +22,9 @@ def redacted(spark, texts):
 
 def test_name_beside_a_number_of_one_text(spark):
     assert redacted(spark, ["call Zephyrine at +49 30 7654321 about the train"]) == ["call  at [phone] about the train"]
+
+
+def test_copies_of_a_text_do_not_hide_a_name(spark):
+    texts = [f"call Zephyrine at +49 30 7654321 {end}" for end in ("early", "late", "about news")]
+    found = redacted(spark, texts + texts[:1] * 1000)
+    assert set(found) == {f"call  at [phone] {end}" for end in ("early", "late", "about news")}
