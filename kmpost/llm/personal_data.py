@@ -1,9 +1,9 @@
 """Personal data in texts: fixed patterns, and words that give protected values away.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. Each value found is a
-protected entity. A word near it may identify it just as well: how strongly is estimated from the whole
+protected entity. A word of the same text may identify it just as well: how strongly is estimated from the whole
 corpus as the pointwise mutual information of word and entity, relative to the information in the entity
-itself. Words that reach the disclosure threshold become spans of kind ``term``. Redaction replaces
+itself. All mentions of words that reach the disclosure threshold become spans of kind ``term``. Redaction replaces
 patterns by their kind and removes such words.
 
 Everything is built from SQL functions. Patterns use possessive repeats and start only where a run starts, so
@@ -26,9 +26,10 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-WORD = r"\p{L}{4,}+"
-#: Characters on each side of an entity in which words count as near it.
-WINDOW = 80
+#: Scripts written without spaces, in which each character counts as a word.
+SPACELESS = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+LETTER = rf"[\p{{L}}\p{{M}}&&[^{SPACELESS}]]"
+WORD = rf"{LETTER}++|[{SPACELESS}&&[\p{{L}}\p{{M}}]]"
 #: Share of an entity's information that a word may give away.
 DISCLOSURE = 0.9
 
@@ -95,40 +96,45 @@ def _text_key(text: Column) -> Column:
 
 
 def disclosing_terms(spark: SparkSession, docs: DataFrame, found: DataFrame) -> DataFrame:
-    """(entity, term): words of ``docs`` (text) that disclose an entity of ``found`` (text, text_key, base).
+    """(text_key, term): words that disclose an entity of the same text, for texts of ``found`` (text, text_key, base).
 
-    Counts are of different texts, however many copies there are. All words of all texts count for a word's frequency. A word counts as if one more
-    text held it without the entity: a single meeting proves little in a small corpus and much in a large one, so
-    entities of one text are protected too.
+    Word and entity may stand anywhere in a text. Counts are of different texts of ``docs`` (text), however many copies
+    there are. A word counts as if one more text held it without the entity: a single meeting proves little in a small
+    corpus and much in a large one, so entities of one text are protected too.
     """
     folder = scratch_dir(spark, "disclosing-terms")
-    around = F.substring(F.col("text"), F.greatest(F.col("span.start") + 1 - WINDOW, F.lit(1)),
-                         F.col("span.end") - F.col("span.start") + 2 * WINDOW)
-    near = (found.select("text", "text_key", F.explode("base").alias("span"))
-            .select("text_key", F.col("span.value").alias("entity"),
-                    F.array_distinct(F.regexp_extract_all(F.lower(F.replace(around, F.col("span.value"), F.lit(" "))),
-                                                          F.lit(WORD), F.lit(0))).alias("terms")))
-    together = (near.select("text_key", "entity", F.explode("terms").alias("term")).distinct()
-                .groupBy("entity", "term").agg(F.count("*").alias("both")))
-    entities = near.select("text_key", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    together.join(entities, "entity").write.parquet(f"{folder}/together")
-    together = spark.read.parquet(f"{folder}/together")
-    different = docs.select(_text_key(F.col("text")).alias("text_key"), "text").dropDuplicates(["text_key"])
-    words = different.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-    frequency = (words.join(together.select("term").distinct(), "term", "left_semi")
-                 .groupBy("term").agg(F.count("*").alias("with_term")))
+    term = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term")
     texts = docs.select(_text_key(F.col("text"))).distinct().count()
-    information = F.log(F.greatest(F.lit(texts) / F.col("with_entity"), F.lit(1.0)))
-    shared = F.log(F.lit(texts) * F.col("both") / (F.col("with_entity") * (F.col("with_term") + 1)))
-    return (together.join(frequency, "term").filter((information > 0) & (shared >= F.lit(DISCLOSURE) * information))
-            .select("entity", "term"))
+    values = found.select("text_key", F.explode(F.array_distinct(F.transform("base", lambda s: s["value"]))).alias("entity"))
+    # Words meet all entities of a single text equally often, so one of these stands for all.
+    entity = F.when(F.col("with_entity") == 1, F.col("text_key")).otherwise(F.col("entity")).alias("entity")
+    (values.join(values.groupBy("entity").agg(F.count("*").alias("with_entity")), "entity")
+     .select("text_key", entity, "with_entity").distinct().write.parquet(f"{folder}/entities"))
+    entities = spark.read.parquet(f"{folder}/entities")
+    most = entities.agg(F.max("with_entity")).first()[0] or 1
+
+    def telling(both: Column, with_entity: Column) -> Column:
+        information = F.log(F.lit(texts) / with_entity)
+        shared = F.log(F.lit(texts) * both / (with_entity * (F.col("with_term") + 1)))
+        return (information > 0) & (shared >= F.lit(DISCLOSURE) * information)
+
+    # A word that is too frequent even if it met the entity in all its texts is left out before words meet entities.
+    different = docs.select(_text_key(F.col("text")).alias("text_key"), "text").dropDuplicates(["text_key"])
+    frequency = (different.select(term).groupBy("term").agg(F.count("*").alias("with_term"))
+                 .filter(F.col("with_term") <= most**DISCLOSURE * max(texts, 1)**(1 - DISCLOSURE)))
+    (found.select("text_key", term).join(frequency, "term").join(entities, "text_key")
+     .filter(telling(F.col("with_entity"), F.col("with_entity"))).write.parquet(f"{folder}/together"))
+    together = spark.read.parquet(f"{folder}/together")
+    disclosing = (together.groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("both"))
+                  .filter(telling(F.col("both"), F.col("with_entity"))).select("entity", "term"))
+    return together.join(disclosing, ["entity", "term"], "left_semi").select("text_key", "term").distinct()
 
 
 def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, text_key, base and spans.
 
-    ``base`` holds the pattern matches, ``spans`` these and the disclosing words near them, as structs (start,
-    kind, end, value) in order of start and kind. Null texts count as empty; other columns are ignored.
+    ``base`` holds the pattern matches, ``spans`` these and every mention of words that disclose them, as structs
+    (start, kind, end, value) in order of start and kind. Null texts count as empty; other columns are ignored.
     """
     folder = scratch_dir(spark, "personal-data")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -136,18 +142,13 @@ def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
                                 F.when(F.size("base") > 0, F.col("text")).alias("text")).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
     holding = found.filter("text is not null").dropDuplicates(["text_key"])
-    terms = disclosing_terms(spark, texts, holding)
-
-    near = (holding.select("text_key", F.explode("base").alias("span"))
-            .select("text_key", F.col("span.value").alias("entity")).distinct().join(terms, "entity")
-            .groupBy("text_key").agg(F.array_sort(F.collect_set("term")).alias("terms")))
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
-    words = (holding.join(near, "text_key").withColumn("pattern", pattern)
+    terms = (disclosing_terms(spark, texts, holding).groupBy("text_key")
+             .agg(F.array_sort(F.collect_set("term")).alias("terms")))
+    pattern = F.concat(F.lit(rf"(?iu)(?<!{LETTER})(?:"), F.array_join("terms", "|"), F.lit(rf")(?!{LETTER})"))
+    words = (holding.join(terms, "text_key").withColumn("pattern", pattern)
              .withColumn("found", F.regexp_extract_all("text", F.col("pattern"), F.lit(0)))
              .withColumn("words", _spans(F.col("text"), F.col("found"), F.col("pattern"), TERM)))
-    close = F.filter("words", lambda w: F.exists(
-        "base", lambda b: (w["start"] < b["end"] + WINDOW) & (w["end"] > b["start"] - WINDOW)))
-    apart = F.filter(close, lambda w: ~F.exists("base", lambda b: (w["start"] < b["end"]) & (w["end"] > b["start"])))
+    apart = F.filter("words", lambda w: ~F.exists("base", lambda b: (w["start"] < b["end"]) & (w["end"] > b["start"])))
     words = words.select("text_key", apart.alias("words"))
     return found.drop("text").join(words, "text_key", "left").select(
         "doc_id", "text_key", "base",

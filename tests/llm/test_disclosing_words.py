@@ -28,3 +28,9 @@ def test_copies_of_a_text_do_not_hide_a_name(spark):
     texts = [f"call Zephyrine at +49 30 7654321 {end}" for end in ("early", "late", "about news")]
     found = redacted(spark, texts + texts[:1] * 1000)
     assert set(found) == {f"call  at [phone] {end}" for end in ("early", "late", "about news")}
+
+
+def test_every_mention_in_the_text_goes_short_names_too(spark):
+    middle = " the train leaves early" * 20
+    text = f"Kim Zephyrine{middle} call kim at +49 30 7654321{middle} news about Zephyrine"
+    assert redacted(spark, [text]) == [f" {middle} call  at [phone]{middle} news about "]
