@@ -2,7 +2,8 @@
 
 Terms that mark toxic texts are learned from labelled documents. They are held in a trie, and the trie is
 walked together with a Levenshtein automaton, so one pass over a word finds every term within its allowed
-number of edits. The words around a match decide how much it counts: a quoted or reported insult weighs less
+number of edits. Two swapped letters are one edit. Digits and signs in place of letters and repeated letters, which
+hardly ever turn one proper word into another, cost less than an edit. The words around a match decide how much it counts: a quoted or reported insult weighs less
 than a direct one. A logistic model turns the weighted matches of a text into a score.
 """
 
@@ -27,8 +28,16 @@ SUPPORT = 3
 #: Strength with which learned weights are held near their start.
 PENALTY = 0.05
 WORDS = re.compile(r"[^\W\d_]+")
-#: Shortest term that may be misspelled.
-FUZZY_LENGTH = 5
+#: What may hold a disguised word: letters, digits and the signs put in place of letters.
+TOKENS = re.compile(r"[\w@$*!#]+")
+SIGNS = "@$*!#_"
+#: Signs that hide any letter, and letters that digits and signs look like.
+MASKS = frozenset("*#_")
+LOOKS_LIKE = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "bg", "7": "t", "8": "b", "9": "g", "@": "a",
+              "$": "s", "!": "i"}
+#: Costs of an edit and of a disguised or repeated letter, and what terms from some length on may cost, longest first.
+EDIT, DISGUISE = 3, 1
+ALLOWED = ((9, 2 * EDIT), (5, EDIT), (4, 2 * DISGUISE))
 #: Weights before learning, relative to a term's log odds: of the term itself, and of a misspelling.
 EXACT_START = 0.6
 MISSPELLED_START = 0.3
@@ -43,16 +52,17 @@ REPORTING = frozenset("said says called calls wrote writes quote quoted word ter
 class FuzzyLexicon:
     """Terms in a trie, matched by a Levenshtein automaton that is made deterministic as it is used.
 
-    A state is the set of trie nodes that the letters read so far can reach, with the edits each needed.
+    A state is the set of places that the letters read so far can reach, with the cost of each. A place is a trie node
+    and, within a swap, the letter that must follow to complete it.
     """
 
     REMEMBERED = 200_000
 
-    def __init__(self, terms: list[str], edits: int = 1):
-        self.edits = edits
+    def __init__(self, terms: list[str]):
         self.children: list[dict[str, int]] = [{}]
+        self.letters = [""]
         self.ends: dict[int, int] = {}
-        self.allowed = [edits if len(t) >= FUZZY_LENGTH else 0 for t in terms]
+        self.allowed = [next((cost for length, cost in ALLOWED if len(t) >= length), 0) for t in terms]
         self.reach = [0]
         for number, term in enumerate(terms):
             node = 0
@@ -61,6 +71,7 @@ class FuzzyLexicon:
                 if letter not in self.children[node]:
                     self.children[node][letter] = len(self.children)
                     self.children.append({})
+                    self.letters.append(letter)
                     self.reach.append(0)
                 node = self.children[node][letter]
                 self.reach[node] = max(self.reach[node], self.allowed[number])
@@ -71,20 +82,19 @@ class FuzzyLexicon:
         self.numbers: dict[frozenset, int] = {frozenset(): 0}
         self.states: list[frozenset] = [frozenset()]
         self.moves: list[dict[str, int]] = [{}]
-        self.start = self._number({(0, 0)})
+        self.start = self._number([(0, "", 0)])
         self.dead: set[str] = set()
-
-    def _number(self, reached: set[tuple[int, int]]) -> int:
-        """State of these nodes and all that missing letters lead to."""
-        fewest: dict[int, int] = {}
-        open_nodes = list(reached)
-        while open_nodes:
-            node, edits = open_nodes.pop()
-            if edits > self.reach[node] or fewest.get(node, self.edits + 1) <= edits:
-                continue
-            fewest[node] = edits
-            open_nodes += [(child, edits + 1) for child in self.children[node].values()]
-        state = frozenset(fewest.items())
+        self.known: dict[str, list[tuple[int, int]]] = {}
+
+    def _number(self, reached: list[tuple[int, str, int]]) -> int:
+        """State of these places and those one missing letter further: without a whole syllable it is another word."""
+        further = [(child, "", cost + EDIT) for node, awaited, cost in reached
+                   if not awaited and cost + EDIT <= self.reach[node] for child in self.children[node].values()]
+        least: dict[tuple[int, str], int] = {}
+        for node, awaited, cost in reached + further:
+            if cost <= self.reach[node] and cost < least.get((node, awaited), cost + 1):
+                least[node, awaited] = cost
+        state = frozenset(least.items())
         if state not in self.numbers:
             self.numbers[state] = len(self.states)
             self.states.append(state)
@@ -92,16 +102,33 @@ class FuzzyLexicon:
         return self.numbers[state]
 
     def _move(self, number: int, letter: str) -> int:
-        reached = set()
-        for node, edits in self.states[number]:
-            reached.add((node, edits + 1))
-            for own, child in self.children[node].items():
-                reached.add((child, edits + (own != letter)))
+        reached = []
+        looks = LOOKS_LIKE.get(letter, "")
+        for (node, awaited), cost in self.states[number]:
+            if awaited:
+                if letter == awaited:
+                    reached.append((node, "", cost))
+                continue
+            children, reach = self.children[node], self.reach[node]
+            if letter in children:
+                reached.append((children[letter], "", cost))
+            if cost + DISGUISE <= reach:
+                if letter == self.letters[node]:
+                    reached.append((node, "", cost + DISGUISE))
+                if letter in MASKS or looks:
+                    reached += [(child, "", cost + DISGUISE) for own, child in children.items()
+                                if letter in MASKS or own in looks]
+            if cost + EDIT <= reach:
+                reached.append((node, "", cost + EDIT))
+                for own, child in children.items():
+                    reached.append((child, "", cost + EDIT))
+                    if own != letter and letter in self.children[child]:
+                        reached.append((self.children[child][letter], own, cost + EDIT))
         found = self.moves[number][letter] = self._number(reached)
         return found
 
     def match(self, word: str) -> tuple[int, int] | None:
-        """(term number, edits) of the nearest term within its allowed edits."""
+        """(term number, edits) of the nearest term within its allowed cost; disguised letters count as an edit."""
         state = self.start
         for at, letter in enumerate(word):
             following = self.moves[state].get(letter)
@@ -110,20 +137,38 @@ class FuzzyLexicon:
                 if at < 4:
                     self.dead.add(word[:4])
                 return None
-        found = [(edits, self.ends[node]) for node, edits in self.states[state]
-                 if node in self.ends and edits <= self.allowed[self.ends[node]]]
-        return min(found)[::-1] if found else None
-
-    def matches(self, text: str) -> dict[str, tuple[int, int]]:
-        """Matched words of a lowercase text."""
-        if len(self.states) > self.REMEMBERED or len(self.dead) > self.REMEMBERED:
+        found = [(cost, self.ends[node]) for (node, awaited), cost in self.states[state]
+                 if not awaited and node in self.ends and cost <= self.allowed[self.ends[node]]]
+        if not found:
+            return None
+        cost, term = min(found)
+        return term, -(-cost // EDIT)
+
+    def _hits(self, token: str) -> list[tuple[int, int]]:
+        """Matches of a token: of the words in it, or else of all of it with digits and signs as letters."""
+        if token.isalpha():
+            hit = self.match(token)
+            return [hit] if hit else []
+        words = WORDS.findall(token)
+        hits = [hit for hit in map(self.match, words) if hit]
+        if not hits and words:
+            hits = [hit for hit in map(self.match, {token, token.strip(SIGNS)}) if hit][:1]
+        return hits
+
+    def matches(self, text: str) -> dict[str, list[tuple[int, int]]]:
+        """Matched tokens of a lowercase text."""
+        if max(len(self.states), len(self.dead), len(self.known)) > self.REMEMBERED:
             self._restart()
-        dead = self.dead
+        dead, known = self.dead, self.known
         found = {}
-        for word in [w for w in set(WORDS.findall(text)) if w[:4] not in dead]:
-            hit = self.match(word)
-            if hit:
-                found[word] = hit
+        for token in set(TOKENS.findall(text)):
+            hits = known.get(token)
+            if hits is None:
+                if token[:4] in dead and token.isalpha():
+                    continue
+                hits = known[token] = self._hits(token)
+            if hits:
+                found[token] = hits
         return found
 
 
@@ -143,16 +188,17 @@ def term_strengths(lexicon: FuzzyLexicon, text: str | None) -> dict[int, float]:
     strengths: dict[int, float] = {}
     if not found:
         return strengths
-    words = [(m.group(), m.start(), m.end()) for m in WORDS.finditer(lowered)]
+    words = [(m.group(), m.start(), m.end()) for m in TOKENS.finditer(lowered) if WORDS.search(m.group())]
     for at, (word, start, end) in enumerate(words):
         if word in found:
-            term, edits = found[word]
             before, after = words[max(0, at - WINDOW):at], words[at + 1:at + 1 + WINDOW]
             left = lowered[before[0][1] if before else start:start]
             right = lowered[end:after[-1][2] if after else end]
-            quoted = QUOTES.search(left) and QUOTES.search(right) or any(w in REPORTING for w, _, _ in before)
-            key = 2 * term + (edits > 0)
-            strengths[key] = max(strengths.get(key, 0.0), QUOTED if quoted else 1.0)
+            quoted = QUOTES.search(left) and QUOTES.search(right) or any(
+                w.strip(SIGNS) in REPORTING for w, _, _ in before)
+            for term, edits in found[word]:
+                key = 2 * term + (edits > 0)
+                strengths[key] = max(strengths.get(key, 0.0), QUOTED if quoted else 1.0)
     return strengths
 
 
