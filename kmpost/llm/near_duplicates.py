@@ -27,7 +27,7 @@ from kmpost.session import scratch_dir
 TREES = 20
 LONGEST_PREFIX = 6
 TARGET_RECALL = 0.999
-#: Nodes of one prefix that are looked at together; each tree deals larger prefixes out differently.
+#: Nodes of one prefix in a chunk; of larger prefixes, every two chunks are looked at together.
 PREFIX_CHUNK = 4096
 #: Work of one exact block: shingles plus a fixed share for each node.
 BLOCK_WORK = 1 << 20
@@ -109,12 +109,14 @@ def _candidate_links(similarity: float):
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sources, targets = [], []
-            for members in batch.column("members"):
-                rows = members.as_py()
+            for low, members in zip(batch.column("low").to_pylist(), batch.column("members"), strict=True):
+                rows = sorted(members.as_py(), key=lambda r: r["chunk"] != low)
+                # Members of the higher chunk meet each other where that chunk is alone.
+                leading = sum(r["chunk"] == low for r in rows)
                 nodes = [r["node"] for r in rows]
                 signatures = np.frombuffer(b"".join(r["signature"] for r in rows), np.uint8).reshape(len(rows), -1)
                 group = np.arange(len(rows))
-                for i in range(len(rows) - 1):
+                for i in range(leading):
                     near = np.flatnonzero((signatures == signatures[i]).sum(axis=1) >= least)
                     _, first = np.unique(group[near], return_index=True)
                     joined = [j for j in near[first] if group[j] != group[i]]
@@ -204,11 +206,14 @@ def _classify(spark: SparkSession, docs: DataFrame, similarity: float, width: in
 
     posts = nodes.select("node", F.explode("prefixes").alias("prefix"))
     crowded = posts.groupBy("prefix").agg(F.count("*").alias("n")).filter("n > 1")
-    chunk = F.pmod(F.xxhash64("node", "prefix"), F.ceil(F.col("n") / PREFIX_CHUNK))
-    shared = posts.join(crowded, "prefix").select("node", "prefix", chunk.alias("chunk"))
-    members = (shared.join(nodes.select("node", "signature"), "node").groupBy("prefix", "chunk")
-               .agg(F.collect_list(F.struct("node", "signature")).alias("members")).filter(F.size("members") > 1))
-    links = members.select("members").mapInArrow(_candidate_links(similarity), "src binary, dst binary")
+    chunks = F.ceil(F.col("n") / PREFIX_CHUNK)
+    shared = posts.join(crowded, "prefix").select(
+        "node", "prefix", F.pmod(F.xxhash64("node", "prefix"), chunks).alias("chunk"), chunks.alias("chunks"))
+    members = (shared.join(nodes.select("node", "signature"), "node")
+               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("chunks") - 1)))
+               .groupBy("prefix", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"))
+               .agg(F.collect_list(F.struct("node", "signature", "chunk")).alias("members")).filter(F.size("members") > 1))
+    links = members.select("low", "members").mapInArrow(_candidate_links(similarity), "src binary, dst binary")
     candidates = connected_components(spark, links).withColumnRenamed("label", "candidate")
 
     candidates = candidates.join(nodes.drop("prefixes", "signature"), "node")
