@@ -24,8 +24,6 @@ from kmpost.llm.tokenization import shared_tokenizer
 DIMENSIONS = 4
 BITS = 8
 FEATURES = 256
-#: Rows whose projections set the edges of the curve's cells.
-EDGE_SAMPLE = 2000
 PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, "
           "offset bigint")
 
@@ -74,14 +72,15 @@ def _projections(texts: list[str | None]) -> np.ndarray:
 
 
 def curve_edges(docs: DataFrame) -> np.ndarray:
-    """Edges of 2**BITS equally filled cells in each dimension, from at most ``EDGE_SAMPLE`` documents."""
+    """Edges of 2**BITS about equally filled cells in each dimension, from all documents."""
     @F.pandas_udf("array<double>")
     def project(texts: pd.Series) -> pd.Series:
         return pd.Series(list(_projections(texts.tolist())))
 
-    chosen = docs.select("text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(EDGE_SAMPLE)
-    found = np.array([r[0] for r in chosen.select(project("text")).collect()] or [[0.0] * DIMENSIONS])
-    return np.quantile(found, np.arange(1, 1 << BITS) / (1 << BITS), axis=0)
+    shares = F.array(*[F.lit(i / (1 << BITS)) for i in range(1, 1 << BITS)])
+    projected = docs.select(project("text").alias("at"))
+    found = projected.agg(*[F.percentile_approx(F.col("at")[d], shares) for d in range(DIMENSIONS)]).first()
+    return np.array([edges or [0.0] * ((1 << BITS) - 1) for edges in found]).T
 
 
 def _filled_lengths(left: int) -> list[int]:
