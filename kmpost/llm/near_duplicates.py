@@ -1,10 +1,10 @@
-"""Near-duplicate documents: MinHash LSH forest over word shingles, then exact verification.
+"""Near-duplicate documents: MinHash bands over word shingles, then exact verification.
 
 1. Every text becomes its set of five-word shingles and a MinHash signature, cut into trees. Texts with
    equal sets are one node from here on, however many copies there are.
-2. A tree orders the nodes by their signature, so nodes with a common prefix lie together. Prefixes start
-   at full length and are shortened until two nodes of the wanted similarity share one in some tree with the
-   target probability. Only prefixes that several nodes share go on.
+2. Each tree groups the nodes by a hash of the first levels of their signature. This prefix has the longest length at
+   which two nodes of the wanted similarity share one in some tree with the target probability. Only prefixes that
+   several nodes share go on.
 3. Inside a shared prefix, whole signatures tell which nodes may be similar. Each prefix yields at most one
    link per node, enough to keep candidates connected; the connected sets are the candidate groups.
 4. Within a candidate group every pair of shingle sets is compared exactly, in blocks of bounded size, with
