@@ -1,12 +1,12 @@
-"""The corpus operators applied to the tables of a folder: documents, labels and embeddings."""
+"""The corpus operators applied to the tables of a folder: documents, labels, embeddings and pages."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kmpost.llm import (curve_packing, language, near_duplicates, permutation_index, personal_data, sharding,
-                        source_mixing, token_files, toxicity, vector_approximation)
+from kmpost.llm import (curve_packing, language, near_duplicates, page_text, permutation_index, personal_data, sharding,
+                        source_mixing, token_alignment, token_files, toxicity, vector_approximation)
 from kmpost.llm.tokenization import tokenizer_file
 from kmpost.session import scratch_dir
 from kmpost.sources.tables import table_path
@@ -86,3 +86,14 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.shard_documents(spark, _table(spark, folder, "documents"), shards=16).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page and its length."""
+    return page_text.extract_pages(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return token_alignment.align_tokenizers(spark, _table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                            tokenizer_file("piece_bpe_32k.model"))
