@@ -34,7 +34,7 @@ CUTS = re.compile(r"(?<=\S)(?=[ \n]\S)|(?<=[^\W\d_])(?=[.,])")
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 #: Aligned pieces that a worker remembers, and pieces of texts in one chunk: bounds on memory.
 REMEMBERED = 300_000
-CHUNK_PIECES = 4_000_000
+CHUNK_PIECES = 1_000_000
 CHUNKS = ("chunk bigint, doc_ids array<bigint>, counts binary, hashes array<string>, pieces binary, links binary, "
           "pairs array<bigint>, uses array<bigint>")
 ALIGNED = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, "
@@ -42,15 +42,15 @@ ALIGNED = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigi
 
 
 class Group(NamedTuple):
-    """Tokens of both sides that spell the same bytes, and which of them overlap (positions in the group)."""
+    """Tokens of both sides that spell the same bytes, and which of them overlap (positions in the texts' tokens)."""
 
-    a: list[int]
-    b: list[int]
+    a: range
+    b: range
     links: list[tuple[int, int]]
 
 
-def align(a_ids: list[int], a_ends: list[int], b_ids: list[int], b_ends: list[int]) -> list[Group]:
-    """Groups of two tokenizations, given each token's id and the byte offset where it ends.
+def align(a_ends: list[int], b_ends: list[int]) -> list[Group]:
+    """Groups of two tokenizations, given the byte offsets where their tokens end.
 
     Every token has at least one byte, and both sides end at the same offset.
     """
@@ -59,15 +59,20 @@ def align(a_ids: list[int], a_ends: list[int], b_ids: list[int], b_ends: list[in
     groups, a, b = [], 0, 0
     for end in sorted(index_a.keys() & index_b.keys()):
         next_a, next_b = index_a[end], index_b[end]
-        i, j, links = a, b, [(0, 0)]
-        while i + 1 < next_a or j + 1 < next_b:
-            # Only the last tokens of a group end together, so the one that ends first gives way to the next.
-            if a_ends[i] < b_ends[j]:
-                i += 1
-            else:
-                j += 1
-            links.append((i - a, j - b))
-        groups.append(Group(a_ids[a:next_a], b_ids[b:next_b], links))
+        if next_a - a == 1:
+            links = [(a, j) for j in range(b, next_b)]
+        elif next_b - b == 1:
+            links = [(i, b) for i in range(a, next_a)]
+        else:
+            i, j, links = a, b, [(a, b)]
+            while i + 1 < next_a or j + 1 < next_b:
+                # Only the last tokens of a group end together, so the one that ends first gives way to the next.
+                if a_ends[i] < b_ends[j]:
+                    i += 1
+                else:
+                    j += 1
+                links.append((i, j))
+        groups.append(Group(range(a, next_a), range(b, next_b), links))
         a, b = next_a, next_b
     return groups
 
@@ -91,6 +96,7 @@ class PieceAligner:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.a = Tokenizer.from_file(byte_level_path)
         self.a.encode_special_tokens = True
+        self.model = self.a.model
         self.b = SentencePieceProcessor(model_file=sentencepiece_path)
         byte_of = {chr(c): b for b, c in BYTE_CHARACTERS.items()}
         self.a_bytes = {i: bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
@@ -103,28 +109,48 @@ class PieceAligner:
         self.known: dict[str, _Piece] = {}
         self.inexact: set[str] = set()
 
-    def _aligned(self, pieces: list[str]) -> Iterator[list[Group] | None]:
-        """Groups of each piece; None where a tokenizer does not spell it out exactly."""
-        of_a = self.a.encode_batch(pieces, add_special_tokens=False)
+    def _ids_of_a(self, piece: str) -> list[int]:
+        if piece[1:].isalpha() and piece[0] == " ":
+            # A word of letters is one unit to the tokenizer, so its merges apply at once.
+            return [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
+        return self.a.encode(piece, add_special_tokens=False).ids
+
+    def aligned(self, pieces: list[str]) -> tuple[list[int], list[int], list[Group], list[int]] | None:
+        """Ids of both sides, their groups and the number of A's ids up to the end of each piece.
+
+        Returns None if a tokenizer does not spell out the pieces exactly.
+        """
         # B's own space would join a comma, but not a line feed; so pieces without a space follow one.
         of_b = self.b.encode([p[1:] if p[0] == " " else "\n" + p for p in pieces], num_threads=1)
-        for piece, a, b_ids in zip(pieces, of_a, of_b, strict=True):
-            if piece[0] != " ":
-                del b_ids[:2]
-            a_ids, spelled = a.ids, piece.encode()
-            in_a, in_b = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-            exact = b"".join(in_a) == spelled == b"".join(in_b)
-            yield align(a_ids, [*accumulate(map(len, in_a))], b_ids, [*accumulate(map(len, in_b))]) if exact else None
+        a_ids, b_ids, stops = [], [], []
+        for piece, ids in zip(pieces, of_b, strict=True):
+            a_ids += self._ids_of_a(piece)
+            b_ids += ids if piece[0] == " " else ids[2:]
+            stops.append(len(a_ids))
+        in_a, in_b = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
+        if not b"".join(in_a) == "".join(pieces).encode() == b"".join(in_b):
+            return None
+        return a_ids, b_ids, align([*accumulate(map(len, in_a))], [*accumulate(map(len, in_b))]), stops
 
     def _learn(self, pieces: list[str]) -> None:
-        for piece, groups in zip(pieces, self._aligned(pieces), strict=True):
-            if groups is None:
-                self.inexact.add(piece)
-                groups = []
-            written = ";".join([f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b, _ in groups])
-            links = array("q", [a[i] << 32 | b[j] for a, b, pairs in groups for i, j in pairs]).tobytes()
-            self.known[piece] = _Piece(sum([len(g.a) for g in groups]), sum([len(g.b) for g in groups]), len(groups),
-                                       written, links)
+        if not (found := self.aligned(pieces)):
+            if len(pieces) > 1:
+                for piece in pieces:
+                    self._learn([piece])
+            else:
+                self.inexact.add(pieces[0])
+                self.known[pieces[0]] = _Piece(0, 0, 0, "", b"")
+            return
+        a_ids, b_ids, groups, stops = found
+        a_names, b_names = [*map(str, a_ids)], [*map(str, b_ids)]
+        number, first_a, first_b, written, links = 0, 0, 0, [], []
+        for a, b, pairs in groups:
+            written.append(f"{','.join(a_names[a.start:a.stop])}|{','.join(b_names[b.start:b.stop])}")
+            links += [a_ids[i] << 32 | b_ids[j] for i, j in pairs]
+            if a.stop == stops[number]:
+                self.known[pieces[number]] = _Piece(a.stop - first_a, b.stop - first_b, len(written), ";".join(written),
+                                                    array("q", links).tobytes())
+                number, first_a, first_b, written, links = number + 1, a.stop, b.stop, [], []
 
     def pieces(self, text: str | None) -> list[str]:
         """The aligned pieces of a text, all in ``known``; none if the text is null or empty or a tokenizer
@@ -139,9 +165,12 @@ class PieceAligner:
             self._learn(list(new))
         return found if self.inexact.isdisjoint(found) else []
 
-    def groups(self, text: str | None) -> list[Group]:
-        """All groups of a text in order."""
-        return [group for groups in self._aligned(self.pieces(text)) for group in groups]
+    def groups(self, text: str | None) -> list[tuple[list[int], list[int]]]:
+        """The groups of a text in order, as ids of both sides."""
+        if not (pieces := self.pieces(text)):
+            return []
+        a_ids, b_ids, groups, _ = self.aligned(pieces)
+        return [(a_ids[a.start:a.stop], b_ids[b.start:b.stop]) for a, b, _ in groups]
 
 
 @lru_cache(maxsize=1)

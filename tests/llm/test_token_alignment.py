@@ -39,7 +39,7 @@ def paths():
 def test_groups_equal_those_of_whole_texts(paths):
     aligner = token_alignment.PieceAligner(*paths)
     for text in TEXTS:
-        assert [(a, b) for a, b, _ in aligner.groups(text)] == plain_alignment(aligner, text)[2]
+        assert aligner.groups(text) == plain_alignment(aligner, text)[2]
 
 
 def test_counts_over_all_texts(spark, paths):
