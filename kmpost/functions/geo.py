@@ -29,6 +29,14 @@ def segment_length(ax: Column, ay: Column, bx: Column, by: Column) -> Column:
     return F.sqrt((bx - ax) * (bx - ax) + (by - ay) * (by - ay))
 
 
+def path_length(way: Column) -> Column:
+    """Sum of the Euclidean lengths between consecutive vertices; segments with a missing coordinate add nothing."""
+    ends = F.arrays_zip(F.slice(way, 1, F.greatest(F.size(way) - 1, F.lit(0))).alias("a"),
+                        F.slice(way, 2, F.greatest(F.size(way) - 1, F.lit(0))).alias("b"))
+    return F.aggregate(ends, F.lit(0.0), lambda total, s: total + F.coalesce(
+        segment_length(s["a"]["x"], s["a"]["y"], s["b"]["x"], s["b"]["y"]), F.lit(0.0)))
+
+
 def level_for_extent(extent: Column, base: float, ratio: int, levels: int) -> Column:
     """Smallest grid level whose cell size is at least ``extent``, capped at the top level."""
     raw = F.ceil(F.log(F.greatest(extent, F.lit(base)) / F.lit(base)) / F.lit(math.log(ratio)))

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from kmpost.functions.geo import latitude, longitude
 from kmpost.functions.text import tokens
+from kmpost.operators import corrections
 from kmpost.operators import facilities as fac
 from kmpost.operators import requests as req
 from kmpost.operators import search
+from kmpost.session import checkpoint_root
 from kmpost.sources import read_facility_requests, read_points, read_stations
 
 
@@ -148,6 +150,34 @@ def search_any(spark: SparkSession, in_dir: str, prepared: str | None = None) ->
     return search.search_any(valid, tables.index, tables.names, tables.codes).drop("priority")
 
 
+def _searched_terms(requests: DataFrame) -> DataFrame:
+    """(term_key, tokens, requests) of accepted name and combined searches with at least one token."""
+    return (requests.filter(F.col("mode").isin("name", "q") & (F.size("tokens") > 0))
+            .groupBy(search.term_key(F.col("tokens")).alias(search.TERM_KEY), "tokens")
+            .agg(F.count(F.lit(1)).alias("requests")))
+
+
+def suggest_search_corrections(spark: SparkSession, in_dir: str, prepared: str | None = None) -> DataFrame:
+    """Corrected spelling of every search that found nothing because no facility name has one of its words.
+
+    Such a search finds nothing by name, so only a code equal to a combined search's term can answer it.
+    """
+    tables = FacilityTables.from_folder(spark, in_dir, prepared)
+    requests = valid_facility_requests(read_facility_requests(spark, in_dir)).filter(F.col("limit") > 0)
+    codes = tables.codes.select(F.explode(F.array("railway_ref", "uic_ref")).alias("code")).filter("code is not null")
+    unanswered = requests.join(codes.distinct(), (F.col("mode") == "q") & (F.col("term") == F.col("code")), "left_anti")
+    # Every step reads both, so what is not stored yet is stored once instead of being tokenized again each time.
+    checkpoint_root(spark)
+    index = tables.index if prepared else tables.index.checkpoint()
+    return corrections.correct_terms(_searched_terms(unanswered).checkpoint(), index)
+
+
+def facility_search_term_coverage(spark: SparkSession, in_dir: str, prepared: str | None = None) -> DataFrame:
+    """For each searched term, whether one facility name holds all its words, and whether it does so in order."""
+    requests = valid_facility_requests(read_facility_requests(spark, in_dir))
+    return search.term_coverage(_searched_terms(requests), FacilityTables.from_folder(spark, in_dir, prepared).index)
+
+
 def reproject_points(spark: SparkSession, in_dir: str) -> DataFrame:
     """Longitude and latitude (WGS84 degrees) of every map node."""
     points = fac.one_row_per_id(read_points(spark, in_dir).select("osm_id", "way"))

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kmpost.functions.geo import segment_length
+from kmpost.operators import facilities as fac
 from kmpost.operators import locate
 from kmpost.operators import milestones as ms
 from kmpost.operators import requests as req
-from kmpost.operators import spatial
+from kmpost.operators import sections, spatial
 from kmpost.operators.clustering import cluster_within_distance as cluster_points
+from kmpost.operators.nearest import facilities_on_lines
+from kmpost.session import checkpoint_root
 from kmpost.sources import read_milestone_requests, read_points, read_rail_lines
 
 
@@ -147,3 +150,20 @@ def requests_per_line(spark: SparkSession, in_dir: str) -> DataFrame:
     lines = ms.filter_tracks(read_rail_lines(spark, in_dir)).select(F.col("ref").alias("_line")).distinct()
     return (counts.join(lines, counts["ref"] == lines["_line"], "left")
             .select("ref", "requests", F.col("_line").isNotNull().alias("has_track")))
+
+
+def locate_facilities_on_lines(spark: SparkSession, in_dir: str, prepared: str | None = None) -> DataFrame:
+    """Line and kilometre of every facility: those of its nearest located marker, however far away."""
+    checkpoint_root(spark)
+    located = MilestoneTables.from_folder(spark, in_dir, prepared).located
+    facilities = fac.filter_facilities(read_points(spark, in_dir)).select("osm_id", "name", "way")
+    return facilities_on_lines(spark, facilities, located if prepared else located.checkpoint())
+
+
+def split_lines_into_sections(spark: SparkSession, in_dir: str, prepared: str | None = None) -> DataFrame:
+    """Connected stretches of track of every line, with their length and mileage range.
+
+    More than one section means a break in the line, or unrelated lines that share a number.
+    """
+    tables = MilestoneTables.from_folder(spark, in_dir, prepared)
+    return sections.section_summary(sections.track_sections(spark, tables.tracks), tables.tracks, tables.located)
