@@ -45,20 +45,31 @@ def float_value(col: Column) -> Column:
     return F.when(is_float_text(col), F.trim(col).try_cast("double"))
 
 
-def decimal_value(col: Column) -> Column:
-    """Decimal value of a float text, cut after 18 places; null when it does not fit DECIMAL(37,18).
+def without_exponent(col: Column) -> Column:
+    """A float text written with its decimal point where the exponent puts it; nothing is rounded.
 
-    Texts with exponents of three digits or more are left out: they are beyond any decimal, and
-    casting them takes time in proportion to the exponent.
+    Texts with exponents of three digits or more give null: they are beyond any decimal.
     """
-    cut = F.regexp_replace(F.trim(col), rf"(\.[0-9]{{{DECIMAL_PLACES}}})[0-9]+\z", "$1")
+    text = F.trim(col)
+    part = lambda number: F.regexp_extract(text, r"\A([+-]?)([0-9]*)\.?([0-9]*)[eE]([+-]?[0-9]+)\z", number)
+    whole, fraction, exponent = part(2), part(3), F.coalesce(part(4).try_cast("int"), F.lit(0))
+    right, left = F.greatest(exponent, F.lit(0)), F.greatest(-exponent, F.lit(0))
+    whole, fraction = F.concat(F.repeat(F.lit("0"), left), whole), F.concat(fraction, F.repeat(F.lit("0"), right))
+    digits, point = F.concat(whole, fraction), F.char_length(whole) + exponent
+    moved = F.concat(part(1), F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.char_length(digits)))
+    return F.when(col.rlike(LONG_EXPONENT), F.lit(None)).when(text.rlike("[eE]"), moved).otherwise(text)
+
+
+def decimal_value(col: Column) -> Column:
+    """Decimal value of a float text, cut after 18 places; null when it does not fit DECIMAL(37,18)."""
+    cut = F.regexp_replace(without_exponent(col), rf"(\.[0-9]{{{DECIMAL_PLACES}}})[0-9]+\z", "$1")
     # One digit less than the widest decimal leaves room for exact sums.
-    return F.when(is_float_text(col) & ~col.rlike(LONG_EXPONENT), cut.try_cast(f"decimal(37,{DECIMAL_PLACES})"))
+    return F.when(is_float_text(col), cut.try_cast(f"decimal(37,{DECIMAL_PLACES})"))
 
 
 def decimal_rest(col: Column) -> Column:
     """What ``decimal_value`` cuts off, as a double with the sign of the text."""
-    rest = F.regexp_extract(col, rf"\.[0-9]{{{DECIMAL_PLACES}}}([0-9]+) *\z", 1)
+    rest = F.regexp_extract(without_exponent(col), rf"\.[0-9]{{{DECIMAL_PLACES}}}([0-9]+)\z", 1)
     value = F.when(rest == "", F.lit(0.0)).otherwise(F.concat(F.lit("0." + "0" * DECIMAL_PLACES), rest).try_cast("double"))
     return F.when(F.trim(col).startswith("-"), -value).otherwise(value)
 

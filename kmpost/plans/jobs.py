@@ -35,7 +35,7 @@ def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
 
 def _require_consistent(rows: DataFrame, table: str) -> None:
     """Stop if copies of one osm_id differ; identical copies count as one row."""
-    content = F.xxhash64(F.to_json(F.struct(*rows.columns)))
+    content = F.xxhash64(F.to_json(F.struct(*[ed.comparable(c, kind).alias(c) for c, kind in rows.dtypes])))
     copies = rows.groupBy("osm_id").agg(F.min(content).alias("a"), F.max(content).alias("b"))
     if not copies.filter("a <> b").isEmpty():
         raise DuplicateKeyError(f"{table}: rows with the same osm_id differ")
@@ -74,10 +74,14 @@ def prepare_facility_tables(spark: SparkSession, in_dir: str, out_dir: str | Non
     Fails before writing anything if rows with the same osm_id differ. The searches and the jobs that answer
     requests take the output folder as ``prepared``.
     """
-    out = _out(spark, out_dir, "facility-tables")
-    points, stations = read_points(spark, in_dir), read_stations(spark, in_dir)
-    _require_consistent(points.filter(fac.is_facility(F.col("railway"), F.col("tags"))), "points")
-    _require_consistent(stations, "stations")
+    return store_facility_tables(spark, read_points(spark, in_dir), read_stations(spark, in_dir),
+                                 _out(spark, out_dir, "facility-tables"))
+
+
+def store_facility_tables(spark: SparkSession, points: DataFrame, stations: DataFrame, out: str) -> DataFrame:
+    """Write the facility tables of a given state of the map; returns their row counts."""
+    for table, rows in (("points", points), ("stations", stations)):
+        _require_consistent(rows.filter(fac.is_facility(F.col("railway"), F.col("tags"))), table)
     tables = FacilityTables.from_snapshot(points, stations)
     return _row_counts(spark, _write_facility_tables(spark, tables.codes, tables.names, out), out)
 
@@ -87,11 +91,15 @@ def prepare_milestone_tables(spark: SparkSession, in_dir: str, out_dir: str | No
 
     Fails before writing anything if rows with the same osm_id differ.
     """
-    out = _out(spark, out_dir, "milestone-tables")
-    points = read_points(spark, in_dir)
+    return store_milestone_tables(spark, read_points(spark, in_dir), read_rail_lines(spark, in_dir),
+                                  _out(spark, out_dir, "milestone-tables"))
+
+
+def store_milestone_tables(spark: SparkSession, points: DataFrame, rail_lines: DataFrame, out: str) -> DataFrame:
+    """Write the milestone tables of a given state of the map; returns their row counts."""
     _require_consistent(points.filter(ms.is_positioned(F.col("railway"), F.col("tags"))), "points")
     write_table(ms.build_milestones(points), f"{out}/milestones", sort_by=["osm_id"])
-    write_table(ms.filter_tracks(read_rail_lines(spark, in_dir)), f"{out}/tracks")
+    write_table(ms.filter_tracks(rail_lines), f"{out}/tracks")
     # The spatial join runs once; the stored result is then clustered for lookups.
     located = spatial.locate_on_tracks(spark.read.parquet(f"{out}/milestones"), spark.read.parquet(f"{out}/tracks"))
     checkpoint_root(spark)
@@ -166,11 +174,28 @@ def export_milestone_responses(spark: SparkSession, in_dir: str, out_dir: str |
     validated = req.validate_milestone_requests(requests)
     located = MilestoneTables.from_folder(spark, in_dir, prepared).located
     answers = locate_milestones(valid_milestone_requests(requests), located)
-    bodies = export.responses(validated, export.milestone_result_json(answers))
+    bodies = export.responses(validated, export.milestone_result_json(answers), export.MILEAGE_REJECTIONS)
     bodies.write.json(f"{out}/responses")
     return spark.read.schema("request_id bigint, status int, body string").json(f"{out}/responses")
 
 
+def explain_rejected_requests(spark: SparkSession, in_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tell the sender of every rejected request what is wrong: one JSON document each below ``explanations``.
+
+    Returns (endpoint, request_id, status, type, error, detail).
+    """
+    out = _out(spark, out_dir, "rejections")
+    logs = [("facility", req.validate_facility_requests(read_facility_requests(spark, in_dir)), export.REJECTIONS),
+            ("milestone", req.validate_milestone_requests(read_milestone_requests(spark, in_dir)), export.MILEAGE_REJECTIONS)]
+    told = [export.explain_rejections(validated.filter("error_type is not null"), texts).select(
+        F.lit(endpoint).alias("endpoint"), "request_id", F.lit(400).alias("status"), F.col("error_type").alias("type"), "error",
+        "detail") for endpoint, validated, texts in logs]
+    write_table(told[0].unionByName(told[1]), f"{out}/rejected")
+    rejected = spark.read.parquet(f"{out}/rejected")
+    rejected.select("endpoint", "request_id", "type", "error", "detail").write.partitionBy("endpoint").json(f"{out}/explanations")
+    return rejected
+
+
 # --- edits and refreshes --------------------------------------------------------------------------
 
 
@@ -182,7 +207,7 @@ def apply_point_edits(spark: SparkSession, in_dir: str, out_dir: str | None = No
     return spark.read.parquet(f"{out}/points")
 
 
-def _edited_stations(stations: DataFrame, new_points: DataFrame, edits: DataFrame) -> DataFrame:
+def edited_stations(stations: DataFrame, new_points: DataFrame, edits: DataFrame) -> DataFrame:
     """Stations with the node state of edited nodes replaced; new facilities have no route count."""
     touched = ed.latest_edits(edits).select("osm_id")
     counts = stations.groupBy("osm_id").agg(F.max("route_count").alias("route_count"))
@@ -200,7 +225,7 @@ def refresh_facility_tables(spark: SparkSession, in_dir: str, out_dir: str | Non
     points, edits = read_points(spark, in_dir), read_point_edits(spark, in_dir)
     write_table(ed.apply_edits(points, edits), f"{out}/points", sort_by=["osm_id"])
     new_points = spark.read.parquet(f"{out}/points")
-    stations = _edited_stations(read_stations(spark, in_dir), new_points, edits)
+    stations = edited_stations(read_stations(spark, in_dir), new_points, edits)
     new = FacilityTables.from_snapshot(new_points, stations)
     _write_facility_tables(spark, new.codes, new.names, out)
     changes = ed.diff_by_key(fac.build_facility_codes(points), spark.read.parquet(f"{out}/facility_codes"))

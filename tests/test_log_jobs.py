@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 import pytest
 
 from kmpost import schemas
-from kmpost.operators.export import REJECTIONS
+from kmpost.operators.export import MILEAGE_REJECTIONS
 from kmpost.plans import jobs, reports
 from tests import cases
 
@@ -76,5 +76,5 @@ def test_mileage_responses(spark, folder):
                              "ref": "100", "operator": "A"}])
     assert got[2] == (200, [])
     for request, kind in ((3, "position_not_float"), (4, "limit_too_high")):
-        error, detail = REJECTIONS[kind]
+        error, detail = MILEAGE_REJECTIONS[kind]
         assert got[request] == (400, {"type": kind, "error": error, "detail": detail})
