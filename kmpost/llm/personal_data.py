@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kmpost.session import scratch_dir
@@ -30,6 +30,8 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 SPACELESS = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 LETTER = rf"[\p{{L}}\p{{M}}&&[^{SPACELESS}]]"
 WORD = rf"{LETTER}++|[{SPACELESS}&&[\p{{L}}\p{{M}}]]"
+#: Pieces of a text: up to 256 characters and the rest of the word they end in.
+PIECE = rf"(?s).{{1,256}}{LETTER}*+"
 #: Share of an entity's information that a word may give away.
 DISCLOSURE = 0.9
 
@@ -130,6 +132,23 @@ def disclosing_terms(spark: SparkSession, docs: DataFrame, found: DataFrame) ->
     return together.join(disclosing, ["entity", "term"], "left_semi").select("text_key", "term").distinct()
 
 
+def _mentions(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """(text_key, word): every place in ``texts`` (text_key, text) of a word that ``terms`` (text_key, term) names for it.
+
+    Texts are read piece by piece and words meet terms in a join, so the work grows with the length of a text.
+    """
+    pieces = texts.join(terms.select("text_key").distinct(), "text_key", "left_semi").select(
+        "text_key", F.posexplode(F.regexp_extract_all("text", F.lit(PIECE), F.lit(0))).alias("number", "piece"))
+    before = Window.partitionBy("text_key").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
+    placed = pieces.withColumn("before", F.coalesce(F.sum(F.length("piece")).over(before), F.lit(0)).cast("int"))
+    words = placed.select("text_key", "before", F.explode(_spans(
+        F.col("piece"), F.regexp_extract_all("piece", F.lit(WORD), F.lit(0)), F.lit(WORD), TERM)).alias("word"))
+    moved = F.struct((F.col("word.start") + F.col("before")).alias("start"), F.col("word.kind").alias("kind"),
+                     (F.col("word.end") + F.col("before")).alias("end"), F.col("word.value").alias("value"))
+    return (words.select("text_key", moved.alias("word"), F.lower("word.value").alias("term"))
+            .join(terms, ["text_key", "term"]).select("text_key", "word"))
+
+
 def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, text_key, base and spans.
 
@@ -142,12 +161,9 @@ def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
                                 F.when(F.size("base") > 0, F.col("text")).alias("text")).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
     holding = found.filter("text is not null").dropDuplicates(["text_key"])
-    terms = (disclosing_terms(spark, texts, holding).groupBy("text_key")
-             .agg(F.array_sort(F.collect_set("term")).alias("terms")))
-    pattern = F.concat(F.lit(rf"(?iu)(?<!{LETTER})(?:"), F.array_join("terms", "|"), F.lit(rf")(?!{LETTER})"))
-    words = (holding.join(terms, "text_key").withColumn("pattern", pattern)
-             .withColumn("found", F.regexp_extract_all("text", F.col("pattern"), F.lit(0)))
-             .withColumn("words", _spans(F.col("text"), F.col("found"), F.col("pattern"), TERM)))
+    disclosing_terms(spark, texts, holding).write.parquet(f"{folder}/terms")
+    words = (_mentions(holding, spark.read.parquet(f"{folder}/terms")).groupBy("text_key").agg(F.collect_list("word").alias("words"))
+             .join(holding.select("text_key", "base"), "text_key"))
     apart = F.filter("words", lambda w: ~F.exists("base", lambda b: (w["start"] < b["end"]) & (w["end"] > b["start"])))
     words = words.select("text_key", apart.alias("words"))
     return found.drop("text").join(words, "text_key", "left").select(
