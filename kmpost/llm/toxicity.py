@@ -16,13 +16,13 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled documents to learn from, at most, and terms to keep.
+#: Labelled documents to learn from, at most.
 TRAINING_ROWS = 20_000
-MAX_TERMS = 1000
 #: Toxic training documents that must hold a term.
 SUPPORT = 3
 #: Strength with which learned weights are held near their start.
@@ -252,8 +252,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
              .filter(F.col("held") >= SUPPORT))
     outside = sample.filter("toxic = 0").select(words.alias("term")).groupBy("term").agg(F.count("*").alias("clean"))
     odds = F.log((F.col("held") + 0.5) / (toxic + 1)) - F.log((F.coalesce("clean", F.lit(0)) + 0.5) / (clean + 1))
-    found = (marks.join(outside, "term", "left").withColumn("odds", odds).filter(F.col("odds") > 2.5)
-             .orderBy((F.col("odds") * F.col("held")).desc(), "term").limit(MAX_TERMS).collect())
+    # Words of at most TRAINING_ROWS texts.
+    found = marks.join(outside, "term", "left").withColumn("odds", odds).filter(F.col("odds") > 2.5).orderBy("term").collect()
     terms = [r["term"] for r in found]
     if not terms:
         sample.unpersist()
@@ -297,12 +297,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
-    """The rows of ``docs`` whose text scores below ``threshold``, with all their columns."""
+    """The rows of ``docs`` whose text scores below ``threshold``, with all their columns.
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Null and empty texts score like a text without matches, so they stay. Python gets the texts only.
+    """
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
         lexicon = shared_lexicon(tuple(model.terms))
-        for batch in batches:
-            yield batch.filter(pa.array([model.score(term_strengths(lexicon, t.as_py())) < threshold
-                                         for t in batch.column("text")], pa.bool_()))
+        return pd.Series([model.score(term_strengths(lexicon, t)) for t in texts], dtype="float64")
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.filter(score("text") < threshold)
