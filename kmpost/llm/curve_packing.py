@@ -15,11 +15,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kmpost.llm.text_hashing import character_counts
 from kmpost.llm.tokenization import shared_tokenizer
+from kmpost.session import scratch_dir
 
 DIMENSIONS = 4
 BITS = 8
@@ -71,14 +72,18 @@ def _projections(texts: list[str | None]) -> np.ndarray:
     return weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-12) @ directions
 
 
-def curve_edges(docs: DataFrame) -> np.ndarray:
-    """Edges of 2**BITS about equally filled cells in each dimension, from all documents."""
+def with_projections(docs: DataFrame) -> DataFrame:
+    """doc_id and text of ``docs`` with ``at``, the text's place in ``DIMENSIONS`` dimensions, and a hash of the text."""
     @F.pandas_udf("array<double>")
     def project(texts: pd.Series) -> pd.Series:
         return pd.Series(list(_projections(texts.tolist())))
 
+    return docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("text_key"), project("text").alias("at"))
+
+
+def curve_edges(projected: DataFrame) -> np.ndarray:
+    """Edges of 2**BITS about equally filled cells in each dimension, from ``at`` of all documents."""
     shares = F.array(*[F.lit(i / (1 << BITS)) for i in range(1, 1 << BITS)])
-    projected = docs.select(project("text").alias("at"))
     found = projected.agg(*[F.percentile_approx(F.col("at")[d], shares) for d in range(DIMENSIONS)]).first()
     return np.array([edges or [0.0] * ((1 << BITS) - 1) for edges in found]).T
 
@@ -88,7 +93,7 @@ def _filled_lengths(left: int) -> list[int]:
     return [1 << b for b in range(left.bit_length() - 1, -1, -1) if left >> b & 1]
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 1024) -> DataFrame:
+def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 1024) -> DataFrame:
     """Packs ``docs`` (doc_id, text) into sequences of ``length`` (a power of two) tokens.
 
     Every document is encoded whole and followed by ``end_id``; null texts count as empty. Returns one
@@ -96,11 +101,15 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
     length, ids_crc32 (of the ids as little-endian unsigned 32-bit integers), doc_tokens, sequence_id and
     offset. Repeated rows are packed each; other columns are ignored.
     """
-    edges = curve_edges(docs)
+    # Texts are projected once; edges, ranges and the sort then read the stored result.
+    path = f"{scratch_dir(spark, 'curve-packing')}/projected"
+    with_projections(docs).write.parquet(path)
+    stored = spark.read.parquet(path)
+    edges = curve_edges(stored)
 
     @F.pandas_udf("bigint")
-    def place(texts: pd.Series) -> pd.Series:
-        projected = _projections(texts.tolist())
+    def place(at: pd.Series) -> pd.Series:
+        projected = np.array(at.tolist(), np.float64).reshape(len(at), DIMENSIONS)
         cells = np.stack([np.searchsorted(edges[:, d], projected[:, d]) for d in range(DIMENSIONS)], axis=1)
         return pd.Series(hilbert_key(cells.astype(np.int64)))
 
@@ -146,8 +155,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
             sequence += 1
         yield batch_of_rows()
 
-    placed = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("text_key"),
-                         place("text").alias("place"))
+    placed = stored.select("doc_id", "text", "text_key", place("at").alias("place"))
     order = ["place", "doc_id", "text_key"]
     along = placed.repartitionByRange(*order).sortWithinPartitions(*order)
     return along.select("doc_id", "text").mapInArrow(pack, PIECES)

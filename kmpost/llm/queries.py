@@ -78,7 +78,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of all documents in training sequences of at most 1,024 tokens."""
-    return curve_packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    return curve_packing.pack_documents(spark, _table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=0)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
