@@ -43,7 +43,7 @@ class _Remembered(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.plain = self.ids(" Ab") == self.ids("ab")
         self.marks = {mark: self.ids(mark) for mark in ",."}
         self.model = self.tokenizer.model
@@ -76,8 +76,8 @@ class _Remembered(dict):
 
 
 class WordCachingTokenizer:
-    """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does, with strings of
-    special tokens taken as ordinary text."""
+    """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does; the strings of special
+    tokens in a text give their ids."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -90,6 +90,8 @@ class WordCachingTokenizer:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         known = self.known
+        if any([token in text for token in known.special]):
+            return np.frombuffer(known.ids(text), "<u4")
         if "  " in text or "\n\n" in text or " \n" in text or "\n " in text or RARE_WHITE.search(text):
             pieces = PIECES.findall(text)
             head, rest = pieces[0], pieces[1:]

@@ -16,14 +16,23 @@ from pyspark.sql import functions as F
 from kmpost.llm.vector_blocks import search_blocks, usable_vectors
 
 CELLS = 32
+LARGEST = (1 << 63) - (1 << 10)
 #: Exact vectors read at first; each further read is twice as large.
 FIRST_READ = 32
 
 
 def scaled_integers(vectors: np.ndarray, scale: int = 256) -> np.ndarray:
-    """floor(scale * x) of each component, held to a size whose inner products fit 64 bits."""
-    largest = float(1 << (62 - max(1, vectors.shape[1]).bit_length()) // 2)
-    return np.clip(np.floor(scale * vectors), -largest, largest).astype(np.int64)
+    """floor(scale * x) of each component; components that no 64-bit integer holds count as the nearest that fits."""
+    return np.clip(np.floor(scale * vectors), -float(LARGEST), float(LARGEST)).astype(np.int64)
+
+
+def inner_products(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Exact inner products of integer vectors; those that no 64-bit integer holds count as the nearest that fits."""
+    reach = float(np.abs(rows).max(initial=0)) * float(np.abs(query).sum(dtype=np.float64))
+    if reach < LARGEST:
+        return rows @ query
+    exact = [sum(a * b for a, b in zip(row, query.tolist(), strict=True)) for row in rows.tolist()]
+    return np.array([max(-LARGEST, min(LARGEST, x)) for x in exact], np.int64)
 
 
 def approximate(stored: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,8 +54,8 @@ def largest_inner_products(rows: DataFrame, is_query: Column, count: int = 5) ->
     """The ``count`` rows with the largest inner product for each query row of ``rows`` (vec_id, embedding).
 
     Components count as floor(256 * x). Returns query_id, rank, vec_id and score (an integer); results are exact.
-    Vectors that are null or empty or hold null or non-finite components take no part. Components beyond about
-    2**27 count as that, so that scores fit 64 bits.
+    Vectors that are null or empty or hold null or non-finite components take no part. Scores beyond the 64-bit
+    range count as its ends.
     """
 
     def best(stored: np.ndarray, queries: np.ndarray, own: dict[int, int]) -> Iterator[tuple]:
@@ -65,7 +74,7 @@ def largest_inner_products(rows: DataFrame, is_query: Column, count: int = 5) ->
             read, size, found, scores = 0, FIRST_READ, np.empty(0, np.int64), np.empty(0, np.int64)
             while read < len(order) and (len(found) < count or bound[order[read]] >= scores[-1]):
                 next_rows = order[read:read + size]
-                found, scores = np.append(found, next_rows), np.append(scores, stored[next_rows] @ query)
+                found, scores = np.append(found, next_rows), np.append(scores, inner_products(stored[next_rows], query))
                 first = np.lexsort((found, -scores))[:count]
                 found, scores = found[first], scores[first]
                 read, size = read + size, 2 * size

@@ -80,7 +80,6 @@ def _encoded(documents, name):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return {d: tokenizer.encode(r["text"] or "", add_special_tokens=False).ids for d, r in documents.items()}
 
 

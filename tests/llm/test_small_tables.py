@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from kmpost.llm import (curve_packing, language, near_duplicates, permutation_index, personal_data, sharding,
                         source_mixing, token_files, toxicity, vector_approximation)
-from kmpost.llm.tokenization import tokenizer_file
+from kmpost.llm.tokenization import WordCachingTokenizer, tokenizer_file
 
 TEXT = "The quick brown fox jumps over the lazy dog and runs far away into the deep green forest at night"
 ROWS = [
@@ -36,7 +36,7 @@ def test_every_row_gets_a_result(spark, docs, tmp_path):
     assert source_mixing.mix_sources(docs).filter("copies between 0 and 3").count() == count
     shards = sharding.shard_documents(spark, docs, 4).groupBy("shard").count().collect()
     assert sum(r["count"] for r in shards) == count and all(r["count"] in (2, 3) for r in shards)
-    packed = curve_packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), 0)
+    packed = curve_packing.pack_documents(spark, docs, tokenizer_file("byte_bpe_50k.json"), 0)
     assert packed.filter("start = 0").count() == count
     token_files.write_token_files(docs, f"{tmp_path}/tokens", tokenizer_file("word_bpe_49k.json"), 1)
     assert token_files.read_token_files(spark, f"{tmp_path}/tokens").count() == count
@@ -81,6 +81,28 @@ def test_vectors_with_holes(spark):
     assert permutation_index.nearest_neighbours(empty, query).count() == 0
 
 
+def test_products_of_large_components(spark):
+    """Plain integer arithmetic gives the same scores; one vector goes beyond 64 bits."""
+    rows = [(i, [float(x) for x in (1e6 * (i % 3), -3.5e3 * i, 0.123 * i, 1e6)] * 16) for i in range(60)]
+    rows.append((99, [1e300] * 64))
+    whole = {i: [int(np.floor(256 * x)) for x in v] for i, v in rows[:-1]}
+    best = vector_approximation.largest_inner_products(
+        spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id") % 50 == 0, 3).collect()
+    for q in (0, 50):
+        scores = sorted(((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q))
+        found = [(-r["score"], r["vec_id"]) for r in sorted(best, key=lambda r: r["rank"]) if r["query_id"] == q and r["vec_id"] != 99]
+        assert found == scores[:len(found)] and len(found) >= 2
+
+
+def test_strings_of_special_tokens_give_their_ids():
+    from tokenizers import Tokenizer
+
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        plain, ours = Tokenizer.from_file(tokenizer_file(name)), WordCachingTokenizer(tokenizer_file(name))
+        for text in ("one <|endoftext|> two", "<|endoftext|>", "<|ENDOFTEXT|> no", "a<|startoftext|>\n b"):
+            assert ours.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("count", [0, 1, 1023, 1024, 5000])
 def test_token_blocks_round_trip(count):
     ids = np.random.default_rng(count).integers(0, 50_000, count).astype(np.uint32)
