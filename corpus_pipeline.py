@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packs the documents into training sequences."""
-    return curve_packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    return curve_packing.pack_documents(spark, docs, tokenizer_file("byte_bpe_50k.json"), end_id=0)
 
 
 STAGES = [
