@@ -116,7 +116,6 @@ def _edits_between(codes: bytes, start: int, end: int) -> str:
     return _edits_between(codes[:middle], start, meet) + _edits_between(codes[middle:], meet, end)
 
 
-@lru_cache(maxsize=100_000)
 def cheapest_edits(codes: bytes) -> tuple[int, str]:
     """(cost, edits) that repair a conversation, given 4 x role state + fault of each turn.
 
@@ -129,6 +128,10 @@ def cheapest_edits(codes: bytes) -> tuple[int, str]:
     return total + costs[end] + ENDINGS[end][0], _edits_between(codes, START, end) + ENDINGS[end][1]
 
 
+#: Short conversations are much alike, so their edits are remembered.
+_edits_of_short = lru_cache(maxsize=100_000)(cheapest_edits)
+
+
 def _keyed(turns: DataFrame) -> DataFrame:
     """Turns with the columns of ``ORDER``; the order of turns of equal number is that of role and text."""
     return turns.select("conv_id", F.col("turn").cast("bigint").alias("turn"), F.coalesce("role", F.lit("")).alias("role"),
@@ -190,7 +193,8 @@ def _audit(conv_id: object, blocks: list[tuple]) -> tuple:
     distinct = sum(s[2] for s in spans) - sum(a[1] == b[0] for a, b in zip(spans, spans[1:]))
     gaps = spans[-1][1] - spans[0][0] + 1 - distinct if spans else 0
     illegal = sum(pair not in LEGAL_PAIRS for pair in zip(roles, roles[1:]))
-    return (conv_id, gaps, *(faults.count(f) for f in (BLANK, DUPLICATE, TRUNCATED)), illegal, *cheapest_edits(codes))
+    return (conv_id, gaps, *(faults.count(f) for f in (BLANK, DUPLICATE, TRUNCATED)), illegal,
+            *(_edits_of_short if len(codes) <= 64 else cheapest_edits)(codes))
 
 
 def _audits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kmpost.llm.text_hashing import mix, word_shingles
+from kmpost.llm.worker_models import release_models
 from kmpost.operators.components import connected_components
 from kmpost.session import scratch_dir
 
@@ -64,6 +65,7 @@ def sign_texts(docs: DataFrame, width: int, prefix: int) -> DataFrame:
     """doc_id, text_key, node (null for a text without words), n_shingles, prefixes (one hash a tree), signature."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_models()
         trees = np.arange(1, TREES + 1, dtype=np.uint64)
         for batch in batches:
             nodes, sizes, prefixes, signatures = [], [], [], []

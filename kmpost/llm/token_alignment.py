@@ -16,7 +16,6 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -27,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kmpost.llm.tokenization import BYTE_CHARACTERS
+from kmpost.llm.worker_models import worker_model
 from kmpost.session import scratch_dir
 
 #: Both tokenizers start a token at single white space between other characters, and at a comma or full stop after a letter.
@@ -173,10 +173,9 @@ class PieceAligner:
         return [(a_ids[a.start:a.stop], b_ids[b.start:b.stop]) for a, b, _ in groups]
 
 
-@lru_cache(maxsize=1)
 def shared_aligner(byte_level_path: str, sentencepiece_path: str) -> PieceAligner:
     """The aligner of a Python worker, which keeps its known pieces from task to task."""
-    return PieceAligner(byte_level_path, sentencepiece_path)
+    return worker_model(PieceAligner, byte_level_path, sentencepiece_path)
 
 
 class _Chunk:

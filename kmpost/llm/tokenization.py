@@ -11,10 +11,11 @@ import os
 import re
 import struct
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 
+from kmpost.llm.worker_models import worker_model
+
 WHITE = "\t-\r \x85\xa0  -     　"
 #: What follows the first character of a piece that holds more white space, or nothing else.
 WHITE_RUN = ("", *(chr(c) for c in (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F,
@@ -103,7 +104,6 @@ class WordCachingTokenizer:
         return np.frombuffer(known.ids(head) + b"".join(parts), "<u4")
 
 
-@lru_cache(maxsize=2)
 def shared_tokenizer(path: str) -> WordCachingTokenizer:
     """The tokenizer of a Python worker, which keeps its remembered pieces from task to task."""
-    return WordCachingTokenizer(path)
+    return worker_model(WordCachingTokenizer, path)

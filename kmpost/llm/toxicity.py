@@ -13,7 +13,6 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kmpost.llm.worker_models import worker_model
+
 #: Labelled documents to learn from, at most.
 TRAINING_ROWS = 20_000
 #: Toxic training documents that must hold a term.
@@ -172,10 +173,9 @@ class FuzzyLexicon:
         return found
 
 
-@lru_cache(maxsize=2)
 def shared_lexicon(terms: tuple[str, ...]) -> FuzzyLexicon:
     """The lexicon of a Python worker, which keeps its automaton from task to task."""
-    return FuzzyLexicon(list(terms))
+    return worker_model(FuzzyLexicon, terms)
 
 
 def term_strengths(lexicon: FuzzyLexicon, text: str | None) -> dict[int, float]:
