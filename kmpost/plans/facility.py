@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from kmpost.functions.geo import latitude, longitude
 from kmpost.functions.text import tokens
-from kmpost.operators import corrections
+from kmpost.operators import completions, corrections
 from kmpost.operators import facilities as fac
+from kmpost.operators import history
 from kmpost.operators import requests as req
 from kmpost.operators import search
 from kmpost.session import checkpoint_root
-from kmpost.sources import read_facility_requests, read_points, read_stations
+from kmpost.sources import read_facility_requests, read_point_edits, read_points, read_stations
 
 
 class FacilityTables:
@@ -178,6 +179,22 @@ def facility_search_term_coverage(spark: SparkSession, in_dir: str, prepared: st
     return search.term_coverage(_searched_terms(requests), FacilityTables.from_folder(spark, in_dir, prepared).index)
 
 
+def complete_search_terms(spark: SparkSession, in_dir: str, prepared: str | None = None) -> DataFrame:
+    """The most important facility names that continue each typed beginning, as a search box suggests them."""
+    typed = _searched_terms(valid_facility_requests(read_facility_requests(spark, in_dir)))
+    names = (FacilityTables.from_folder(spark, in_dir, prepared).names if prepared
+             else fac.build_facility_names(read_stations(spark, in_dir)))
+    return completions.complete_terms(typed, names)
+
+
+def code_lookups_as_of(spark: SparkSession, in_dir: str) -> DataFrame:
+    """What each code lookup would have found in the map as it was known when the request came in."""
+    requests = valid_facility_requests(read_facility_requests(spark, in_dir), "requested_at").filter(
+        F.col("mode").isin(*history.CODE_TAGS))
+    states = history.code_history(read_points(spark, in_dir), read_point_edits(spark, in_dir))
+    return history.lookups_as_of(requests, states)
+
+
 def reproject_points(spark: SparkSession, in_dir: str) -> DataFrame:
     """Longitude and latitude (WGS84 degrees) of every map node."""
     points = fac.one_row_per_id(read_points(spark, in_dir).select("osm_id", "way"))

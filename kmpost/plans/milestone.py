@@ -11,6 +11,7 @@ from kmpost.operators import locate
 from kmpost.operators import milestones as ms
 from kmpost.operators import requests as req
 from kmpost.operators import sections, spatial
+from kmpost.operators.between import describe_positions
 from kmpost.operators.clustering import cluster_within_distance as cluster_points
 from kmpost.operators.nearest import facilities_on_lines
 from kmpost.session import checkpoint_root
@@ -160,6 +161,12 @@ def locate_facilities_on_lines(spark: SparkSession, in_dir: str, prepared: str |
     return facilities_on_lines(spark, facilities, located if prepared else located.checkpoint())
 
 
+def describe_line_positions(spark: SparkSession, in_dir: str, prepared: str | None = None) -> DataFrame:
+    """Between which facilities of its line each requested kilometre lies, as incident reports say it."""
+    valid = valid_milestone_requests(read_milestone_requests(spark, in_dir))
+    return describe_positions(valid, locate_facilities_on_lines(spark, in_dir, prepared).checkpoint())
+
+
 def split_lines_into_sections(spark: SparkSession, in_dir: str, prepared: str | None = None) -> DataFrame:
     """Connected stretches of track of every line, with their length and mileage range.
 
