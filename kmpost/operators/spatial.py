@@ -133,19 +133,25 @@ def track_segments(tracks: DataFrame) -> DataFrame:
                            F.least("ay", "by").alias("min_y"), F.greatest("ay", "by").alias("max_y"))
 
 
+def points_on_segments(points: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each point (x, y) with every segment (ax, ay, bx, by and its box) that it lies on exactly.
+
+    A segment that runs along the edge of two cells may give a pair twice.
+    """
+    on_segment = (F.col("x").between(F.col("min_x"), F.col("max_x"))
+                  & F.col("y").between(F.col("min_y"), F.col("max_y"))
+                  & (cross_product(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"), F.col("x"), F.col("y")) == 0))
+    return points_on_grid(points, SEGMENT_GRID).join(segments_on_grid(segments), ["level", "cx", "cy"]).filter(on_segment)
+
+
 def locate_on_tracks(milestones: DataFrame, tracks: DataFrame) -> DataFrame:
     """Milestones lying exactly on track segments, end points included, with no tolerance.
 
     One row per milestone and track id: (osm_id, track_id, route_ref, operator, position,
     railway, x, y). Rows of one track that disagree on line or operator keep the smallest.
     """
-    cells = segments_on_grid(track_segments(tracks))
-    pts = points_on_grid(milestones.select("osm_id", "position", "railway", F.col("way.x").alias("x"),
-                                           F.col("way.y").alias("y")), SEGMENT_GRID)
-    on_segment = (F.col("x").between(F.col("min_x"), F.col("max_x"))
-                  & F.col("y").between(F.col("min_y"), F.col("max_y"))
-                  & (cross_product(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"), F.col("x"), F.col("y")) == 0))
-    hits = pts.join(cells, ["level", "cx", "cy"]).filter(on_segment)
+    points = milestones.select("osm_id", "position", "railway", F.col("way.x").alias("x"), F.col("way.y").alias("y"))
+    hits = points_on_segments(points, track_segments(tracks))
     return (hits.groupBy("osm_id", "track_id")
             .agg(F.min(F.struct("route_ref", "operator")).alias("_t"),
                  F.first("position").alias("position"), F.first("railway").alias("railway"),

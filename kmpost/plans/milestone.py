@@ -13,6 +13,7 @@ from kmpost.operators import requests as req
 from kmpost.operators import sections, spatial
 from kmpost.operators.between import describe_positions
 from kmpost.operators.clustering import cluster_within_distance as cluster_points
+from kmpost.operators.contradictions import contradictory_values
 from kmpost.operators.nearest import facilities_on_lines
 from kmpost.session import checkpoint_root
 from kmpost.sources import read_milestone_requests, read_points, read_rail_lines
@@ -174,3 +175,9 @@ def split_lines_into_sections(spark: SparkSession, in_dir: str, prepared: str |
     """
     tables = MilestoneTables.from_folder(spark, in_dir, prepared)
     return sections.section_summary(sections.track_sections(spark, tables.tracks), tables.tracks, tables.located)
+
+
+def contradictory_mileages(spark: SparkSession, in_dir: str) -> DataFrame:
+    """Mapped mileages that break the order along their track, for mappers to correct."""
+    positioned = ms.filter_positioned_features(read_points(spark, in_dir))
+    return contradictory_values(spark, positioned, ms.extract_mileages(positioned), ms.filter_tracks(read_rail_lines(spark, in_dir)))
