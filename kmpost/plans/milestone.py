@@ -14,6 +14,7 @@ from kmpost.operators import sections, spatial
 from kmpost.operators.between import describe_positions
 from kmpost.operators.clustering import cluster_within_distance as cluster_points
 from kmpost.operators.contradictions import contradictory_values
+from kmpost.operators.interpolation import interpolate_positions
 from kmpost.operators.nearest import facilities_on_lines
 from kmpost.session import checkpoint_root
 from kmpost.sources import read_milestone_requests, read_points, read_rail_lines
@@ -181,3 +182,12 @@ def contradictory_mileages(spark: SparkSession, in_dir: str) -> DataFrame:
     """Mapped mileages that break the order along their track, for mappers to correct."""
     positioned = ms.filter_positioned_features(read_points(spark, in_dir))
     return contradictory_values(spark, positioned, ms.extract_mileages(positioned), ms.filter_tracks(read_rail_lines(spark, in_dir)))
+
+
+def interpolate_line_position(spark: SparkSession, in_dir: str, prepared: str | None = None) -> DataFrame:
+    """Place of every requested kilometre, measured along the track between the markers before and after it."""
+    checkpoint_root(spark)
+    tables = MilestoneTables.from_folder(spark, in_dir, prepared)
+    valid = locate.band_bounds(valid_milestone_requests(read_milestone_requests(spark, in_dir)))
+    pieces = sections.track_sections(spark, tables.tracks).checkpoint()
+    return interpolate_positions(spark, valid, tables.tracks, tables.located, pieces)
