@@ -46,6 +46,14 @@ POINT_EDITS = T.StructType([
     T.StructField("way", POINT),
 ])
 
+STATIONS_EDITS = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("osm_id", T.LongType()),
+    T.StructField("route_count", T.IntegerType()),
+    T.StructField("counted_at", T.TimestampType()),
+    T.StructField("received_at", T.TimestampType()),
+])
+
 FACILITY_REQUESTS = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("requested_at", T.TimestampType()),
@@ -69,6 +77,7 @@ INPUT_SCHEMAS = {
     "rail_lines": RAIL_LINES,
     "stations": STATIONS,
     "point_edits": POINT_EDITS,
+    "stations_edits": STATIONS_EDITS,
     "facility_requests": FACILITY_REQUESTS,
     "milestone_requests": MILESTONE_REQUESTS,
 }

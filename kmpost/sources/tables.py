@@ -39,6 +39,10 @@ def read_point_edits(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "point_edits")
 
 
+def read_stations_edits(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "stations_edits")
+
+
 def read_facility_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "facility_requests")
 
