@@ -1,8 +1,9 @@
 """Alignment of the tokens of two tokenizers over the same texts.
 
 Both tokenizers spell out the same bytes, so each token ends at a byte offset. Offsets where tokens of both
-end cut a text into groups, the smallest runs of tokens that spell the same. They are found by looking up
-the ends of one side in a dictionary of the other side's ends. Within a group, tokens whose bytes overlap are linked.
+end cut a text into groups, the smallest runs of tokens that spell the same. Within a group, tokens whose bytes
+overlap are linked. Between any two neighbouring ends of either side lies one token of each, so the merged ends
+give the links, one for each of them.
 
 Neither tokenizer joins a word to the white space after it, so a text falls into pieces that are aligned on
 their own; a worker aligns each different piece once. How often two ids are linked in all texts together is
@@ -16,7 +17,6 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -30,59 +30,43 @@ from kmpost.llm.worker_models import worker_model
 from kmpost.session import scratch_dir
 
 #: Both tokenizers start a token at single white space between other characters, and at a comma or full stop after a letter.
-CUTS = re.compile(r"(?<=\S)(?=[ \n]\S)|(?<=[^\W\d_])(?=[.,])")
+CUTS = re.compile(r"(?=[ \n.,])(?:(?<=\S)(?=[ \n]\S)|(?<=[^\W\d_])(?=[.,]))")
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 #: Aligned pieces that a worker remembers, and pieces of texts in one chunk: bounds on memory.
 REMEMBERED = 300_000
 CHUNK_PIECES = 1_000_000
+#: Chunks are rows of several megabytes, and writers and readers hold a whole row group.
+ROW_GROUP_CHUNKS = 4
 CHUNKS = ("chunk bigint, doc_ids array<bigint>, counts binary, hashes array<string>, pieces binary, links binary, "
           "pairs array<bigint>, uses array<bigint>")
 ALIGNED = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, "
            "groups_sha256 string")
 
 
-class Group(NamedTuple):
-    """Tokens of both sides that spell the same bytes, and which of them overlap (positions in the texts' tokens)."""
+class Alignment(NamedTuple):
+    """Numbers of the groups that the tokens of both sides lie in, and for each link its two tokens and where it ends."""
 
-    a: range
-    b: range
-    links: list[tuple[int, int]]
+    a_groups: np.ndarray
+    b_groups: np.ndarray
+    a_linked: np.ndarray
+    b_linked: np.ndarray
+    ends: np.ndarray
 
 
-def align(a_ends: list[int], b_ends: list[int]) -> list[Group]:
-    """Groups of two tokenizations, given the byte offsets where their tokens end.
+def align(a_ends: np.ndarray, b_ends: np.ndarray) -> Alignment:
+    """Groups and links of two tokenizations, given the byte offsets where their tokens end.
 
     Every token has at least one byte, and both sides end at the same offset.
     """
-    index_a = dict(zip(a_ends, range(1, len(a_ends) + 1), strict=True))
-    index_b = dict(zip(b_ends, range(1, len(b_ends) + 1), strict=True))
-    groups, a, b = [], 0, 0
-    for end in sorted(index_a.keys() & index_b.keys()):
-        next_a, next_b = index_a[end], index_b[end]
-        if next_a - a == 1:
-            links = [(a, j) for j in range(b, next_b)]
-        elif next_b - b == 1:
-            links = [(i, b) for i in range(a, next_a)]
-        else:
-            i, j, links = a, b, [(a, b)]
-            while i + 1 < next_a or j + 1 < next_b:
-                # Only the last tokens of a group end together, so the one that ends first gives way to the next.
-                if a_ends[i] < b_ends[j]:
-                    i += 1
-                else:
-                    j += 1
-                links.append((i, j))
-        groups.append(Group(range(a, next_a), range(b, next_b), links))
-        a, b = next_a, next_b
-    return groups
-
-
-class _Piece(NamedTuple):
-    n_a: int
-    n_b: int
-    n_groups: int
-    written: str
-    links: bytes
+    ends = np.union1d(a_ends, b_ends)
+    shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
+    return Alignment(np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends),
+                     np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends), ends)
+
+
+def _written(ids: int, end: bytes) -> np.ndarray:
+    """Each id as text, followed by a comma, and then each followed by ``end``."""
+    return np.array([b"%d%s" % (i, after) for after in (b",", end) for i in range(ids)], object)
 
 
 class PieceAligner:
@@ -106,8 +90,19 @@ class PieceAligner:
             name = self.b.id_to_piece(i)
             byte = BYTE_PIECE.fullmatch(name) if self.b.is_byte(i) else None
             self.b_bytes.append(bytes([int(byte[1], 16)]) if byte else name.replace("▁", " ").encode())
-        self.known: dict[str, _Piece] = {}
-        self.inexact: set[str] = set()
+        self.a_sizes = np.zeros(max(self.a_bytes) + 1, np.int64)
+        self.a_sizes[[*self.a_bytes]] = [*map(len, self.a_bytes.values())]
+        self.b_sizes = np.array([*map(len, self.b_bytes)], np.int64)
+        self.a_written, self.b_written = _written(len(self.a_sizes), b"|"), _written(len(self.b_sizes), b";")
+        self.forget()
+
+    def forget(self) -> None:
+        """Gives up all known pieces; their numbers lose their meaning."""
+        self.numbers: dict[str, int] = {}
+        self.inexact: set[int] = set()
+        #: By number: the groups as text, four counts (A's and B's tokens, groups, links) and, joined, the linked pairs.
+        self.written: list[bytes] = []
+        self.counts, self.links = array("q"), array("q")
 
     def _ids_of_a(self, piece: str) -> list[int]:
         if piece[1:].isalpha() and piece[0] == " ":
@@ -115,8 +110,8 @@ class PieceAligner:
             return [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
         return self.a.encode(piece, add_special_tokens=False).ids
 
-    def aligned(self, pieces: list[str]) -> tuple[list[int], list[int], list[Group], list[int]] | None:
-        """Ids of both sides, their groups and the number of A's ids up to the end of each piece.
+    def aligned(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, Alignment, np.ndarray] | None:
+        """Ids of both sides, their alignment and the number of A's ids up to the end of each piece.
 
         Returns None if a tokenizer does not spell out the pieces exactly.
         """
@@ -127,50 +122,55 @@ class PieceAligner:
             a_ids += self._ids_of_a(piece)
             b_ids += ids if piece[0] == " " else ids[2:]
             stops.append(len(a_ids))
-        in_a, in_b = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        if not b"".join(in_a) == "".join(pieces).encode() == b"".join(in_b):
+        if not b"".join([self.a_bytes[i] for i in a_ids]) == "".join(pieces).encode() == b"".join([self.b_bytes[i] for i in b_ids]):
             return None
-        return a_ids, b_ids, align([*accumulate(map(len, in_a))], [*accumulate(map(len, in_b))]), stops
+        a, b = np.array(a_ids, np.int64), np.array(b_ids, np.int64)
+        return a, b, align(np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])), np.array(stops)
 
     def _learn(self, pieces: list[str]) -> None:
         if not (found := self.aligned(pieces)):
             if len(pieces) > 1:
-                for piece in pieces:
-                    self._learn([piece])
+                self._learn(pieces[:len(pieces) // 2])
+                self._learn(pieces[len(pieces) // 2:])
             else:
-                self.inexact.add(pieces[0])
-                self.known[pieces[0]] = _Piece(0, 0, 0, "", b"")
+                self.inexact.add(len(self.written))
+                self.numbers[pieces[0]] = len(self.written)
+                self.written.append(b"")
+                self.counts.extend((0, 0, 0, 0))
             return
-        a_ids, b_ids, groups, stops = found
-        a_names, b_names = [*map(str, a_ids)], [*map(str, b_ids)]
-        number, first_a, first_b, written, links = 0, 0, 0, [], []
-        for a, b, pairs in groups:
-            written.append(f"{','.join(a_names[a.start:a.stop])}|{','.join(b_names[b.start:b.stop])}")
-            links += [a_ids[i] << 32 | b_ids[j] for i, j in pairs]
-            if a.stop == stops[number]:
-                self.known[pieces[number]] = _Piece(a.stop - first_a, b.stop - first_b, len(written), ";".join(written),
-                                                    array("q", links).tobytes())
-                number, first_a, first_b, written, links = number + 1, a.stop, b.stop, [], []
-
-    def pieces(self, text: str | None) -> list[str]:
-        """The aligned pieces of a text, all in ``known``; none if the text is null or empty or a tokenizer
-        does not spell it out exactly."""
+        a, b, (a_groups, b_groups, a_linked, b_linked, ends), a_stops = found
+        # Tokens in the order of the groups, A's first; the last one of a group and side is followed by another mark.
+        last_a, last_b = (np.append(groups[1:] != groups[:-1], True) for groups in (a_groups, b_groups))
+        order = np.argsort(np.concatenate((2 * a_groups, 2 * b_groups + 1)), kind="stable")
+        marked = np.concatenate((self.a_written[a + len(self.a_sizes) * last_a], self.b_written[b + len(self.b_sizes) * last_b]))
+        written = marked[order].tolist()
+        groups = a_groups[a_stops - 1] + 1
+        b_stops = np.searchsorted(b_groups, groups)
+        links = np.searchsorted(a_linked, a_stops)
+        stops = np.column_stack((a_stops, b_stops, groups, links))
+        self.counts.frombytes(np.diff(stops, axis=0, prepend=0).astype(np.int64).tobytes())
+        self.links.frombytes((a[a_linked] << 32 | b[b_linked]).tobytes())
+        start = 0
+        for piece, stop in zip(pieces, (a_stops + b_stops).tolist(), strict=True):
+            self.numbers[piece] = len(self.written)
+            self.written.append(b"".join(written[start:stop]))
+            start = stop
+
+    def pieces(self, text: str | None) -> list[int]:
+        """Numbers of the aligned pieces of a text; none if the text is null or empty or a tokenizer does not
+        spell it out exactly."""
         if not text:
             return []
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-            self.inexact.clear()
-        found, known = CUTS.split(" " + text), self.known
-        if new := {p for p in found if p not in known}:
+        found = CUTS.split(" " + text)
+        if new := set(found).difference(self.numbers):
             self._learn(list(new))
-        return found if self.inexact.isdisjoint(found) else []
+        numbers = [*map(self.numbers.__getitem__, found)]
+        return numbers if self.inexact.isdisjoint(numbers) else []
 
     def groups(self, text: str | None) -> list[tuple[list[int], list[int]]]:
         """The groups of a text in order, as ids of both sides."""
-        if not (pieces := self.pieces(text)):
-            return []
-        a_ids, b_ids, groups, _ = self.aligned(pieces)
-        return [(a_ids[a.start:a.stop], b_ids[b.start:b.stop]) for a, b, _ in groups]
+        written = b"".join([self.written[i] for i in self.pieces(text)]).decode()
+        return [tuple([*map(int, side.split(","))] for side in group.split("|")) for group in written.split(";")[:-1]]
 
 
 def shared_aligner(byte_level_path: str, sentencepiece_path: str) -> PieceAligner:
@@ -179,43 +179,47 @@ def shared_aligner(byte_level_path: str, sentencepiece_path: str) -> PieceAligne
 
 
 class _Chunk:
-    """Documents of one task with their distinct pieces and distinct linked pairs."""
-
-    def __init__(self):
-        self.numbers: dict[str, int] = {}
-        self.found: list[_Piece] = []
-        self.docs: list[tuple] = []
-        self.pieces: list[np.ndarray] = []
-        self.size = 0
-
-    def add(self, doc_id: int | None, pieces: list[str], known: dict[str, _Piece]) -> None:
-        numbers, found = self.numbers, self.found
-        for piece in pieces:
-            if piece not in numbers:
-                numbers[piece] = len(found)
-                found.append(known[piece])
-        own = np.array([numbers[p] for p in pieces], np.uint32)
-        held = [found[i] for i in own.tolist()]
-        written = hashlib.sha256(";".join([p.written for p in held]).encode()).hexdigest() if held else ""
-        self.docs.append((doc_id, len(own), written))
-        self.pieces.append(own)
-        self.size += len(own) + 1
+    """Documents of one task with the numbers of their pieces, which ``aligner`` must know until the row is made."""
+
+    def __init__(self, aligner: PieceAligner):
+        self.aligner = aligner
+        self.doc_ids: list[int | None] = []
+        self.hashes: list[str] = []
+        self.lengths: list[int] = []
+        self.pieces = array("I")
+
+    def add(self, doc_id: int | None, text: str | None) -> None:
+        own = self.aligner.pieces(text)
+        written = b"".join([*map(self.aligner.written.__getitem__, own)])
+        self.doc_ids.append(doc_id)
+        self.hashes.append(hashlib.sha256(written[:-1]).hexdigest() if own else "")
+        self.lengths.append(len(own))
+        self.pieces.extend(own)
+
+    def is_full(self) -> bool:
+        return len(self.pieces) + len(self.doc_ids) >= CHUNK_PIECES or len(self.aligner.numbers) > REMEMBERED
 
     def row(self, number: int) -> dict:
-        sizes = np.array([(p.n_a, p.n_b, p.n_groups, len(p.links) // 8) for p in self.found], np.int64).reshape(-1, 4)
-        pieces = np.concatenate(self.pieces)
-        lengths = np.array([n for _, n, _ in self.docs], np.int64)
-        sums = np.concatenate((np.zeros((1, 4), np.int64), np.cumsum(sizes[pieces], axis=0)))
+        """The chunk with its distinct pieces numbered anew, and its distinct linked pairs."""
+        known = np.array(self.aligner.counts, np.int64).reshape(-1, 4)
+        pieces = np.array(self.pieces, np.uint32)
+        used = np.bincount(pieces, minlength=len(known))
+        held = np.flatnonzero(used)
+        renumbered = np.zeros(len(known), np.uint32)
+        renumbered[held] = np.arange(len(held))
+        lengths = np.array(self.lengths, np.int64)
         ends = np.cumsum(lengths)
-        counts = np.column_stack((lengths, sums[ends] - sums[ends - lengths]))
-        flat = np.frombuffer(b"".join([p.links for p in self.found]), np.int64)
+        counts = [lengths]
+        for size in known.T:
+            sums = np.concatenate(([0], np.cumsum(size[pieces])))
+            counts.append(sums[ends] - sums[ends - lengths])
+        flat = np.array(self.aligner.links, np.int64)[np.repeat(used > 0, known[:, 3])]
         pairs, at = np.unique(flat, return_inverse=True)
-        weights = np.repeat(np.bincount(pieces, minlength=len(sizes)), sizes[:, 3])
-        uses = np.bincount(at, weights=weights, minlength=len(pairs)).astype(np.int64)
-        links = np.concatenate((sizes[:, 3], at)).astype("<u4")
-        return {"chunk": number, "doc_ids": [d for d, _, _ in self.docs], "counts": counts.tobytes(),
-                "hashes": [h for _, _, h in self.docs], "pieces": pieces.astype("<u4").tobytes(),
-                "links": np.concatenate(([len(sizes)], links)).astype("<u4").tobytes(), "pairs": pairs, "uses": uses}
+        n_links = known[held, 3]
+        uses = np.bincount(at, weights=np.repeat(used[held], n_links), minlength=len(pairs)).astype(np.int64)
+        return {"chunk": number, "doc_ids": self.doc_ids, "counts": np.column_stack(counts).tobytes(), "hashes": self.hashes,
+                "pieces": renumbered[pieces].astype("<u4").tobytes(),
+                "links": np.concatenate(([len(held)], n_links, at)).astype("<u4").tobytes(), "pairs": pairs, "uses": uses}
 
 
 def _arrow_schema(text: str) -> pa.Schema:
@@ -229,17 +233,20 @@ def _write_chunks(docs: DataFrame, path: str, byte_level_path: str, sentencepiec
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = shared_aligner(byte_level_path, sentencepiece_path)
-        number, chunk = TaskContext.get().partitionId() << 32, _Chunk()
+        number, chunk = TaskContext.get().partitionId() << 32, _Chunk(aligner)
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                chunk.add(doc_id, aligner.pieces(text.as_py()), aligner.known)
-                if chunk.size >= CHUNK_PIECES:
+                chunk.add(doc_id, text.as_py())
+                if chunk.is_full():
                     yield pa.RecordBatch.from_pylist([chunk.row(number)], schema)
-                    number, chunk = number + 1, _Chunk()
-        if chunk.docs:
+                    number, chunk = number + 1, _Chunk(aligner)
+                    if len(aligner.numbers) > REMEMBERED:
+                        aligner.forget()
+        if chunk.doc_ids:
             yield pa.RecordBatch.from_pylist([chunk.row(number)], schema)
 
-    docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(chunks, CHUNKS).write.parquet(path)
+    docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(chunks, CHUNKS).write.option(
+        "parquet.block.row.count.limit", ROW_GROUP_CHUNKS).parquet(path)
 
 
 def _sum_up(chunks: pa.Table, totals: pa.Table) -> pa.Table:

@@ -4,6 +4,7 @@ import hashlib
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import pyarrow.parquet as pq
 import pytest
 
 from kmpost.llm import token_alignment
@@ -59,3 +60,26 @@ def test_counts_over_all_texts(spark, paths):
         assert tuple(r)[1:] == (len(a), len(b), len(groups), len(links), sum(total[p] == best[p[1]] for p in links),
                                 sum(total[p] for p in links), hashlib.sha256(written.encode()).hexdigest() if a else "")
     assert token_alignment.align_tokenizers(spark, docs.limit(0), *paths).count() == 0
+
+
+def test_files_are_read_a_few_chunks_at_a_time(spark, paths, tmp_path):
+    # Each text, made up for the test, fills a chunk.
+    docs = spark.createDataFrame([(i,) for i in range(6)], "doc_id bigint").coalesce(1).selectExpr("doc_id", "repeat('a ', 1000000) text")
+    token_alignment._write_chunks(docs, f"{tmp_path}/chunks", *paths)
+    files = [pq.ParquetFile(f).metadata for f in (tmp_path / "chunks").glob("*.parquet")]
+    groups = [f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)]
+    assert sum(groups) == 6 and max(groups) <= 4
+
+
+def test_chunks_count_alike_after_pieces_are_forgotten(paths):
+    aligner = token_alignment.PieceAligner(*paths)
+    rows = []
+    for _ in range(2):
+        chunk = token_alignment._Chunk(aligner)
+        for doc_id, text in enumerate(TEXTS[:-1]):
+            chunk.add(doc_id, text)
+        rows.append(chunk.row(0))
+        aligner.forget()
+        aligner.pieces("other words first")
+    assert rows[0]["counts"] == rows[1]["counts"] and rows[0]["hashes"] == rows[1]["hashes"]
+    assert dict(zip(rows[0]["pairs"], rows[0]["uses"])) == dict(zip(rows[1]["pairs"], rows[1]["uses"]))
