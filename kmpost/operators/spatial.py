@@ -6,6 +6,9 @@ on pairs that share a cell. Cells follow a segment along its line, so all tracks
 on the finest level; coarser ones serve shapes far longer than any track. Whole bounding boxes fill
 an area, and each goes on the level whose cells are about an eighth of its size. Cell numbers
 are clamped for coordinates far off any map; the exact test still decides there.
+
+Markers are located on runs of neighbouring segments, which take far less room in a shuffle than a row for
+each segment with the track's names.
 """
 
 from __future__ import annotations
@@ -29,10 +32,13 @@ class Grid(NamedTuple):
     ratio: int
     levels: int
     span: int
+    cell: float = CELL_M
 
 
 SEGMENT_GRID = Grid(ratio=1024, levels=6, span=1024)
 BOX_GRID = Grid(ratio=8, levels=18, span=8)
+RUN_GRID = Grid(ratio=1024, levels=6, span=1024, cell=4096.0)
+RUN_SEGMENTS = 16
 
 
 def _finite(*cols: Column) -> Column:
@@ -43,7 +49,7 @@ def _finite(*cols: Column) -> Column:
 
 
 def _cell_size(level: Column, grid: Grid) -> Column:
-    return F.lit(CELL_M) * F.pow(F.lit(float(grid.ratio)), level.cast("double"))
+    return F.lit(grid.cell) * F.pow(F.lit(float(grid.ratio)), level.cast("double"))
 
 
 def _cell(value: Column, level: Column, grid: Grid) -> Column:
@@ -58,7 +64,7 @@ def _with_level(shapes: DataFrame, grid: Grid) -> DataFrame:
     extent = F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"))
     needed = F.greatest(extent / grid.span, *[F.abs(c) * PRECISION for c in sides])
     return shapes.filter(_finite(*sides)).withColumn("extent", extent).withColumn(
-        "level", level_for_extent(needed, CELL_M, grid.ratio, grid.levels))
+        "level", level_for_extent(needed, grid.cell, grid.ratio, grid.levels))
 
 
 def _in_cells(shapes: DataFrame, grid: Grid, x: tuple[Column, Column], y: tuple[Column, Column]) -> DataFrame:
@@ -75,22 +81,25 @@ def boxes_on_grid(boxes: DataFrame) -> DataFrame:
                      (F.col("min_y"), F.col("max_y")))
 
 
-def segments_on_grid(segments: DataFrame) -> DataFrame:
+def segments_on_grid(segments: DataFrame, grid: Grid = SEGMENT_GRID) -> DataFrame:
     """Cover each segment (ax, ay, bx, by and its box) with the cells along its line.
 
-    A segment is cut into pieces no longer than a cell. A cell that two pieces touch appears twice.
+    A segment is cut into pieces no longer than a cell. A cell that two pieces touch appears twice. Other shapes
+    may be given too if their box is no larger than a cell.
     """
-    leveled = _with_level(segments, SEGMENT_GRID)
-    count = F.ceil(F.col("extent") / _cell_size(F.col("level"), SEGMENT_GRID))
-    count = F.least(F.greatest(count, F.lit(1)), F.lit(SEGMENT_GRID.span)).cast("int")
+    leveled = _with_level(segments, grid)
+    count = F.ceil(F.col("extent") / _cell_size(F.col("level"), grid))
+    count = F.least(F.greatest(count, F.lit(1)), F.lit(grid.span)).cast("int")
     pieces = leveled.withColumn("pieces", count).withColumn("piece", F.explode(F.sequence(F.lit(0), count - 1)))
 
-    def side(a: str, b: str) -> tuple[Column, Column]:
-        ends = [F.col(a) * (1 - at) + F.col(b) * at for at in (F.col("piece") / F.col("pieces"),
-                                                               (F.col("piece") + 1) / F.col("pieces"))]
-        return F.least(*ends), F.greatest(*ends)
+    def side(axis: str) -> tuple[Column, Column]:
+        ends = [F.col(f"a{axis}") * (1 - at) + F.col(f"b{axis}") * at for at in (F.col("piece") / F.col("pieces"),
+                                                                                 (F.col("piece") + 1) / F.col("pieces"))]
+        whole = F.col("pieces") == 1
+        return (F.when(whole, F.col(f"min_{axis}")).otherwise(F.least(*ends)),
+                F.when(whole, F.col(f"max_{axis}")).otherwise(F.greatest(*ends)))
 
-    return _in_cells(pieces, SEGMENT_GRID, side("ax", "bx"), side("ay", "by"))
+    return _in_cells(pieces, grid, side("x"), side("y"))
 
 
 def points_on_grid(points: DataFrame, grid: Grid) -> DataFrame:
@@ -144,6 +153,40 @@ def points_on_segments(points: DataFrame, segments: DataFrame) -> DataFrame:
     return points_on_grid(points, SEGMENT_GRID).join(segments_on_grid(segments), ["level", "cx", "cy"]).filter(on_segment)
 
 
+def track_runs(tracks: DataFrame) -> DataFrame:
+    """Runs of neighbouring segments of each track row, with the coordinates ``xs`` and ``ys`` of their vertices,
+    their first and last vertex and bounding box. Where a run is larger than a cell, each segment is one."""
+    def box(run: str) -> list[Column]:
+        return [of(f"{run}.{axis}").alias(f"{name}_{axis}") for axis in ("x", "y") for name, of in (("min", F.array_min), ("max", F.array_max))]
+
+    starts = F.sequence(F.lit(1), F.size("way") - 1, F.lit(RUN_SEGMENTS))
+    names = ["track_id", "route_ref", "operator"]
+    runs = tracks.filter(F.size("way") > 1).select(
+        F.col("osm_id").alias("track_id"), F.col("ref").alias("route_ref"), F.try_element_at("tags", F.lit("operator")).alias("operator"),
+        F.explode(F.transform(starts, lambda i: F.slice("way", i, RUN_SEGMENTS + 1))).alias("run")).select(*names, "run", *box("run"))
+    sides = [F.col(c) for c in ("min_x", "max_x", "min_y", "max_y")]
+    fits = _finite(*sides) & (F.greatest(sides[1] - sides[0], sides[3] - sides[2]) <= RUN_GRID.cell)
+    segments = F.transform(F.sequence(F.lit(1), F.size("run") - 1), lambda i: F.slice("run", i, 2))
+    cut = runs.select(*names, F.explode(F.when(fits, F.array("run")).otherwise(segments)).alias("run"))
+    ends = [F.element_at(f"run.{axis}", at).alias(f"{end}{axis}") for end, at in (("a", 1), ("b", -1)) for axis in ("x", "y")]
+    return cut.select(*names, F.col("run.x").alias("xs"), F.col("run.y").alias("ys"), *ends, *box("run"))
+
+
+def points_on_runs(points: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each point (x, y) with every run of ``track_runs`` that it lies on exactly; some pairs may come twice."""
+    x, y = F.col("x"), F.col("y")
+
+    def on_segment(i: Column) -> Column:
+        ax, bx, ay, by = (F.element_at(c, at) for c in ("xs", "ys") for at in (i, i + 1))
+        return (x.between(F.least(ax, bx), F.greatest(ax, bx)) & y.between(F.least(ay, by), F.greatest(ay, by))
+                & (cross_product(ax, ay, bx, by, x, y) == 0))
+
+    in_box = x.between(F.array_min("xs"), F.array_max("xs")) & y.between(F.array_min("ys"), F.array_max("ys"))
+    placed = segments_on_grid(runs, RUN_GRID).select("level", "cx", "cy", "track_id", "route_ref", "operator", "xs", "ys")
+    return points_on_grid(points, RUN_GRID).join(placed, ["level", "cx", "cy"]).filter(
+        in_box & F.exists(F.sequence(F.lit(1), F.size("xs") - 1), on_segment))
+
+
 def locate_on_tracks(milestones: DataFrame, tracks: DataFrame) -> DataFrame:
     """Milestones lying exactly on track segments, end points included, with no tolerance.
 
@@ -151,7 +194,7 @@ def locate_on_tracks(milestones: DataFrame, tracks: DataFrame) -> DataFrame:
     railway, x, y). Rows of one track that disagree on line or operator keep the smallest.
     """
     points = milestones.select("osm_id", "position", "railway", F.col("way.x").alias("x"), F.col("way.y").alias("y"))
-    hits = points_on_segments(points, track_segments(tracks))
+    hits = points_on_runs(points, track_runs(tracks))
     return (hits.groupBy("osm_id", "track_id")
             .agg(F.min(F.struct("route_ref", "operator")).alias("_t"),
                  F.first("position").alias("position"), F.first("railway").alias("railway"),
