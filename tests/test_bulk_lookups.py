@@ -23,3 +23,9 @@ def test_a_track_takes_few_rows_and_keeps_every_segment(spark):
                                   "osm_id bigint, position double, railway string, way struct<x: double, y: double>")
     found = {r["osm_id"] for r in spatial.join_points_on_tracks(marks, lines).collect()}
     assert found == set(range(400)) - {199, 200}
+
+
+def test_matches_of_a_band_are_not_shuffled(spark):
+    plan = milestone.join_mileage_band(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    topmost = next(line for line in plan.splitlines() if "Join" in line)
+    assert "bucket" in topmost
