@@ -29,3 +29,23 @@ def test_matches_of_a_band_are_not_shuffled(spark):
     plan = milestone.join_mileage_band(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     topmost = next(line for line in plan.splitlines() if "Join" in line)
     assert "bucket" in topmost
+
+
+def test_a_lookup_meets_only_its_nearest_markers(spark):
+    located = spark.range(6000).select(
+        "id", F.lit(1), F.lit("9"), F.when(F.col("id") % 3 > 0, (F.col("id") % 3).cast("string")), F.col("id") / 500, F.lit("milestone"),
+        F.lit(0.0), F.lit(0.0)).toDF(*[c.split()[0] for c in MARKERS.split(", ")])
+    requests = spark.range(50).select(
+        F.col("id").alias("request_id"), F.lit("9").alias("ref"), (F.col("id") / 5).alias("position"),
+        (F.col("id") % 4).cast("int").alias("limit"), (F.col("id") / 5).cast("decimal(38,18)").alias("position_decimal"),
+        F.lit(0.0).alias("position_rest"))
+    asked = locate.lookups(locate.keyed_requests(requests))
+    met = locate.groups_around(asked, locate.marker_groups(located))
+    assert met.count() <= sum(3 * 2 * (i % 4) for i in range(50))
+    markers = [(r["operator"], r["position"], r["osm_id"]) for r in located.collect()]
+    answers = {}
+    for r in locate.locate_milestones(requests, located).orderBy("request_id", "result_pos").collect():
+        answers.setdefault(r["request_id"], []).append(r["osm_id"])
+    for i in range(50):
+        near = sorted((o is None, o or "", abs(i / 5 - p), n) for o, p, n in markers if i / 5 - 10 <= p <= i / 5 + 10)
+        assert answers.get(i, []) == [n for *_, n in near[:i % 4]]
