@@ -49,3 +49,24 @@ def test_a_lookup_meets_only_its_nearest_markers(spark):
     for i in range(50):
         near = sorted((o is None, o or "", abs(i / 5 - p), n) for o, p, n in markers if i / 5 - 10 <= p <= i / 5 + 10)
         assert answers.get(i, []) == [n for *_, n in near[:i % 4]]
+
+
+def test_a_lookup_searches_only_operators_that_fit_into_its_answer(spark):
+    # Operator 00 has markers around each 40th kilometre only; operator 01 everywhere; the last one has no name.
+    rows = [(n, 1, "9", None if o == 29 else f"{o:02d}", km / 4, "milestone", 0.0, 0.0)
+            for n, (o, km) in enumerate((o, km) for o in range(30) for km in range(-80, 400) if o or km % 160 < 8)]
+    rows += [(100_000, 1, "9", "07", 1e300, "milestone", 0.0, 0.0), (100_001, 1, "9", "08", 5e15, "milestone", 0.0, 0.0)]
+    located = spark.createDataFrame(rows, MARKERS)
+    asked = [(i, i * 1.7 - 40, 1 + i % 3) for i in range(90)] + [(90, 1e300, 2), (91, 5e15, 2), (92, float("nan"), 2)]
+    requests = spark.createDataFrame(asked, "request_id bigint, position double, limit int").select(
+        "*", F.lit("9").alias("ref"), F.when(F.abs("position") < 1e9, F.col("position")).cast("decimal(38,18)").alias("position_decimal"),
+        F.lit(0.0).alias("position_rest"))
+    lookups = locate.lookups(locate.keyed_requests(requests))
+    searched = locate.lines_to_search(lookups, locate.marker_groups(located)).filter("position between -10 and 90")
+    assert searched.groupBy("lookup_id").count().filter("count > 2").isEmpty()
+    answers = {}
+    for r in locate.locate_milestones(requests, located).orderBy("request_id", "result_pos").collect():
+        answers.setdefault(r["request_id"], []).append(r["osm_id"])
+    for i, at, limit in asked:
+        near = sorted((o is None, o or "", abs(at - p), n) for n, _, _, o, p, *_ in rows if at - 10 <= p <= at + 10)
+        assert answers.get(i, []) == [n for *_, n in near[:limit]]
