@@ -1,8 +1,11 @@
 """Facility search semantics on hand-built tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from kmpost.operators import facilities as fac
 from kmpost.operators import requests as req
+from kmpost.operators import search
 from kmpost.plans.facility import FacilityTables, facility_answers, valid_facility_requests
 from tests import cases
 
@@ -71,3 +74,20 @@ def test_validation_errors_in_precedence_order(spark):
 def test_repeated_request_rows_answered_once(spark):
     got = answers(spark, [(1, None, "Oberl", None, None, None), (1, None, "Oberl", None, None, None)])
     assert got[1] == [(4, 0)]
+
+
+def test_pairs_of_a_common_word_are_spread_and_never_shuffled(spark):
+    names = spark.range(3000).select(
+        F.col("id").alias("osm_id"), F.lit("name").alias("name_key"), F.lit("station").alias("railway"), F.lit(None).cast("string").alias("station"),
+        F.lit(3).alias("route_count"), F.when(F.col("id") % 2 == 0, F.array(F.lit("bad"), F.lit("aue"))).otherwise(
+            F.array(F.lit("aue"), F.lit("bad"), F.lit("aue"))).alias("terms"))
+    requests = spark.range(1200).select(F.col("id").alias("request_id"), F.when(F.col("id") < 1100, F.array(F.lit("bad"), F.lit("aue")))
+                                        .otherwise(F.array(F.lit("aue"), F.lit("aue"))).alias("tokens"))
+    found = search.match_phrases(requests, fac.build_name_index(names))
+    scored = search.score_facilities(requests, names)
+    for pairs, count in ((found, 1100 * 3000), (scored, 1200 * 3000)):
+        plan = pairs._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert "share" in next(line for line in plan if "Join" in line or "Exchange" in line)
+        assert pairs.select("request_id", "osm_id").distinct().count() == pairs.count() == count
+        assert pairs.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < count
+    assert scored.filter("matched").count() == 1100 * 3000
