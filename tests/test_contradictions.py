@@ -7,8 +7,10 @@ from collections import defaultdict
 import pytest
 
 from kmpost import schemas
+from kmpost.operators.chains import cut_into_stretches
 from kmpost.operators.contradictions import DOUBTFUL, FITS, WRONG, judge_order
 from kmpost.plans import milestone
+from kmpost.session import checkpoint_root
 from tests.conftest import data_dir
 
 
@@ -98,3 +100,17 @@ def test_rings_junctions_and_crossings(spark, tmp_path):
     expected = contradictions(ways, {i: place for i, (place, _) in enumerate(marks, 1)}, values)
     rows = {tuple(r) for r in milestone.contradictory_mileages(spark, str(tmp_path)).collect()}
     assert rows == expected and ("A", 3, 1, 1, 9.0, "wrong") in rows
+
+
+def test_tracks_are_cut_only_where_vertices_repeat(spark):
+    """A long track is one link between its ends, whatever its number of vertices; equal segments are one link too."""
+    long_way = [(float(i), float(i % 7)) for i in range(900)]
+    ways = [("A", 1, long_way), ("A", 2, [long_way[300], (300.0, 50.0), (301.0, 60.0)]), ("A", 3, [(301.0, 60.0), (300.0, 50.0)]),
+            ("B", 4, [(0.0, 0.0), (0.0, 0.0), (5.0, 5.0), (None, 1.0), (9.0, 9.0), (12.0, 9.0)])]
+    table = spark.createDataFrame([(line, n, [{"x": x, "y": y} for x, y in way]) for line, n, way in ways],
+                                  "line string, way_id long, way array<struct<x: double, y: double>>")
+    checkpoint_root(spark)
+    found = cut_into_stretches(table).collect()
+    assert sorted((r["way_id"], r["from"], r["to"]) for r in found) == [
+        (1, 1, 301), (1, 301, 900), (2, 1, 2), (2, 2, 3), (3, 1, 2), (4, 2, 3), (4, 5, 6)]
+    assert len({r["stretch"] for r in found}) == 6
