@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from kmpost.functions.geo import segment_length
 from kmpost.operators.chains import chain_links, cut_into_stretches
-from kmpost.operators.spatial import lies_on_segment, points_on_runs, way_runs
+from kmpost.operators.spatial import lies_on_segment, points_on_ways
 from kmpost.session import checkpoint_root
 
 WRONG, DOUBTFUL, FITS = 0, 1, 2
@@ -68,7 +68,7 @@ def nodes_on_ways(nodes: DataFrame, ways: DataFrame) -> DataFrame:
     ``vertex`` is the number of the way's vertex at the node, if any; ``after`` and ``before`` are the distances from the
     segment's first and to its last vertex.
     """
-    hits = points_on_runs(nodes, way_runs(ways)).select("osm_id", "way_id", "from", "x", "y", "xs", "ys", F.explode(
+    hits = points_on_ways(nodes, ways).select("osm_id", "way_id", "from", "x", "y", "xs", "ys", F.explode(
         F.filter(F.sequence(F.lit(1), F.size("xs") - 1), lies_on_segment)).alias("i"))
     ends = [(F.element_at("xs", i), F.element_at("ys", i)) for i in (F.col("i"), F.col("i") + 1)]
     first, last = ((F.col("x") == x) & (F.col("y") == y) for x, y in ends)

@@ -8,11 +8,12 @@ an area, and each goes on the level whose cells are about an eighth of its size.
 are clamped for coordinates far off any map; the exact test still decides there.
 
 Markers are located on runs of neighbouring segments, which take far less room in a shuffle than a row for
-each segment with the track's names.
+each segment with the track's names. A cell gets only the part of a run that touches it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -37,8 +38,9 @@ class Grid(NamedTuple):
 
 SEGMENT_GRID = Grid(ratio=1024, levels=6, span=1024)
 BOX_GRID = Grid(ratio=8, levels=18, span=8)
-RUN_GRID = Grid(ratio=1024, levels=6, span=1024, cell=4096.0)
-RUN_SEGMENTS = 16
+#: Segments as long as the whole map still lie on the finest level.
+RUN_GRID = Grid(ratio=1024, levels=6, span=65536, cell=2048.0)
+RUN_SEGMENTS = 8
 
 
 def _finite(*cols: Column) -> Column:
@@ -102,10 +104,11 @@ def segments_on_grid(segments: DataFrame, grid: Grid = SEGMENT_GRID) -> DataFram
     return _in_cells(pieces, grid, side("x"), side("y"))
 
 
-def points_on_grid(points: DataFrame, grid: Grid) -> DataFrame:
-    """Place each point (x, y) in its cell on every level."""
-    placed = points.filter(_finite(F.col("x"), F.col("y"))).withColumn(
-        "level", F.explode(F.array(*[F.lit(i) for i in range(grid.levels)])))
+def points_on_grid(points: DataFrame, grid: Grid, top: Column | None = None) -> DataFrame:
+    """Place each point (x, y) in its cell on every level, or on those up to ``top``."""
+    top = F.lit(grid.levels - 1) if top is None else top
+    placed = points.filter(_finite(F.col("x"), F.col("y"))).withColumn("top", top).withColumn(
+        "level", F.explode(F.sequence(F.lit(0), F.col("top")))).drop("top")
     return (placed.withColumn("cx", _cell(F.col("x"), F.col("level"), grid))
             .withColumn("cy", _cell(F.col("y"), F.col("level"), grid)))
 
@@ -174,10 +177,15 @@ def way_runs(ways: DataFrame) -> DataFrame:
     return cut.select(*names, "from", F.col("run.x").alias("xs"), F.col("run.y").alias("ys"), *ends, *box("run"))
 
 
+def track_ways(tracks: DataFrame) -> DataFrame:
+    """The way of each track row, with its number, line and operator."""
+    return tracks.select(F.col("osm_id").alias("track_id"), F.col("ref").alias("route_ref"),
+                         F.try_element_at("tags", F.lit("operator")).alias("operator"), "way")
+
+
 def track_runs(tracks: DataFrame) -> DataFrame:
     """The runs of each track row, with its number, line and operator."""
-    return way_runs(tracks.select(F.col("osm_id").alias("track_id"), F.col("ref").alias("route_ref"),
-                                  F.try_element_at("tags", F.lit("operator")).alias("operator"), "way"))
+    return way_runs(track_ways(tracks))
 
 
 def lies_on_segment(i: Column) -> Column:
@@ -188,12 +196,45 @@ def lies_on_segment(i: Column) -> Column:
             & (cross_product(ax, ay, bx, by, x, y) == 0))
 
 
-def points_on_runs(points: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each point (x, y) with every run of ``way_runs`` that it lies on exactly; some pairs may come twice."""
-    x, y = F.col("x"), F.col("y")
-    in_box = x.between(F.array_min("xs"), F.array_max("xs")) & y.between(F.array_min("ys"), F.array_max("ys"))
-    placed = segments_on_grid(runs, RUN_GRID).drop("ax", "ay", "bx", "by", "min_x", "max_x", "min_y", "max_y", "extent", "pieces", "piece")
-    return points_on_grid(points, RUN_GRID).join(placed, ["level", "cx", "cy"]).filter(
+def top_level(ways: DataFrame, grid: Grid) -> Column:
+    """The coarsest level that any part of a ``way`` may need, as a subquery; the coarsest of all if a coordinate is not finite."""
+    ends = [F.abs(of(f"way.{axis}")) for axis in ("x", "y") for of in (F.array_min, F.array_max)]
+    reach = ways.select(F.max(F.greatest(*ends)).alias("reach"))
+    needed = F.greatest(F.col("reach") / grid.span * 2, F.col("reach") * PRECISION)
+    level = F.when(_finite(needed), level_for_extent(needed, grid.cell, grid.ratio, grid.levels)).otherwise(grid.levels - 1)
+    return reach.select(level.alias("level")).scalar()
+
+
+def _parts_in_cells(placed: DataFrame) -> DataFrame:
+    """Leaves of each run in a cell the part from the first to the last segment whose box touches the cell, with its box."""
+    size = F.lit(RUN_GRID.cell)
+    edges = {f"{end}_{axis}": (F.col(f"c{axis}") + more) * size + size / 1024 * sign
+             for axis in ("x", "y") for end, more, sign in (("low", 0, -1), ("high", 1, 1))}
+
+    def within(axis: str, low: Column, high: Column) -> Column:
+        return (low <= F.col(f"high_{axis}")) & (high >= F.col(f"low_{axis}"))
+
+    def touches(i: Column) -> Column:
+        (ax, bx), (ay, by) = ([F.element_at(c, at) for at in (i, i + 1)] for c in ("xs", "ys"))
+        return within("x", F.least(ax, bx), F.greatest(ax, bx)) & within("y", F.least(ay, by), F.greatest(ay, by))
+
+    inside = reduce(lambda a, b: a & b, [(F.col(f"min_{axis}") >= F.col(f"low_{axis}")) & (F.col(f"max_{axis}") <= F.col(f"high_{axis}"))
+                                         for axis in ("x", "y")])
+    last = F.size("xs") - 1
+    # Cells of coarser levels hold single segments far off any map.
+    whole = (F.col("level") > 0) | (last == 1) | inside
+    parts = placed.withColumns(edges).withColumn(
+        "part", F.when(whole, F.array(F.lit(1), last)).otherwise(F.filter(F.sequence(F.lit(1), last), touches))).filter(F.size("part") > 0)
+    first, count = F.try_element_at("part", F.lit(1)), F.try_element_at("part", F.lit(-1)) - F.try_element_at("part", F.lit(1)) + 2
+    return parts.withColumns({"from": F.col("from") + first - 1, "xs": F.slice("xs", first, count), "ys": F.slice("ys", first, count)}).withColumns(
+        {f"{end}_{axis}": of(f"{axis}s") for axis in ("x", "y") for end, of in (("min", F.array_min), ("max", F.array_max))}).drop(*edges, "part")
+
+
+def points_on_ways(points: DataFrame, ways: DataFrame) -> DataFrame:
+    """Each point (x, y) with every part of a ``way`` that it lies on exactly, as in ``way_runs``; some pairs may come twice."""
+    placed = _parts_in_cells(segments_on_grid(way_runs(ways), RUN_GRID)).drop("ax", "ay", "bx", "by", "extent", "pieces", "piece")
+    in_box = F.col("x").between(F.col("min_x"), F.col("max_x")) & F.col("y").between(F.col("min_y"), F.col("max_y"))
+    return points_on_grid(points, RUN_GRID, top_level(ways, RUN_GRID)).join(placed, ["level", "cx", "cy"]).filter(
         in_box & F.exists(F.sequence(F.lit(1), F.size("xs") - 1), lies_on_segment))
 
 
@@ -204,7 +245,7 @@ def locate_on_tracks(milestones: DataFrame, tracks: DataFrame) -> DataFrame:
     railway, x, y). Rows of one track that disagree on line or operator keep the smallest.
     """
     points = milestones.select("osm_id", "position", "railway", F.col("way.x").alias("x"), F.col("way.y").alias("y"))
-    hits = points_on_runs(points, track_runs(tracks))
+    hits = points_on_ways(points, track_ways(tracks))
     return (hits.groupBy("osm_id", "track_id")
             .agg(F.min(F.struct("route_ref", "operator")).alias("_t"),
                  F.first("position").alias("position"), F.first("railway").alias("railway"),

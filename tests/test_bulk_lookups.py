@@ -25,6 +25,21 @@ def test_a_track_takes_few_rows_and_keeps_every_segment(spark):
     assert found == set(range(400)) - {199, 200}
 
 
+def test_a_cell_gets_only_the_part_of_a_track_that_touches_it(spark):
+    way = [{"x": 2048.0 * 5 - 450 + 150 * i, "y": 100.0} for i in range(9)]
+    ways = spark.createDataFrame([(1, way)], "track_id long, way array<struct<x: double, y: double>>")
+    placed = spatial._parts_in_cells(spatial.segments_on_grid(spatial.way_runs(ways), spatial.RUN_GRID))
+    assert sorted((r["cx"], r["from"], len(r["xs"]), r["max_x"]) for r in placed.collect()) == [(4, 1, 5, 10390.0), (5, 3, 7, 10990.0)]
+
+
+def test_markers_lie_on_one_level_unless_tracks_reach_off_the_map(spark):
+    for end, top in ((2e7, 0), (1e15, 3), (float("inf"), 5), (float("nan"), 5)):
+        ways = spark.createDataFrame([([{"x": -2e7, "y": 0.0}, {"x": end, "y": 0.0}],)], "way array<struct<x: double, y: double>>")
+        points = spark.createDataFrame([(1.0, 2.0)], "x double, y double")
+        placed = spatial.points_on_grid(points, spatial.RUN_GRID, spatial.top_level(ways, spatial.RUN_GRID))
+        assert sorted(r["level"] for r in placed.collect()) == list(range(top + 1))
+
+
 def test_matches_of_a_band_are_not_shuffled(spark):
     plan = milestone.join_mileage_band(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     topmost = next(line for line in plan.splitlines() if "Join" in line)
