@@ -1,5 +1,7 @@
 """Large lookups move few rows: tracks as runs, markers as numbered groups, matches not at all."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from kmpost import schemas
@@ -40,6 +42,16 @@ def test_markers_lie_on_one_level_unless_tracks_reach_off_the_map(spark):
         assert sorted(r["level"] for r in placed.collect()) == list(range(top + 1))
 
 
+def test_answers_meet_their_requests_where_they_were_ranked(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = milestone.locate_milestones(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The requests and the markers found are each dealt out once, by nothing but the number of the lookup.
+    assert len(re.findall(r"Exchange hashpartitioning\(lookup_id#\d+L, \d+\)", plan)) == 2
+
+
 def test_matches_of_a_band_are_not_shuffled(spark):
     plan = milestone.join_mileage_band(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     topmost = next(line for line in plan.splitlines() if "Join" in line)
