Tokenize each streamed batch of facility searches once

Symptom: stream_facility_requests spent most of its CPU time on reading the same requests again for every kind of search.
Evidence: five stages each validated and tokenized the cached raw batch, and phrases were compared word by word in interpreted code for every candidate name.
Fix: the batch is cached after validation and tokenization, and a phrase is looked for in the text of a name's words.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2843 -> 1983 s, shuffle 1.39 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 3.01 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 566 -> 633 MB; at 6 GB of input CPU 20699 -> 7921 s, shuffle 14.14 -> 12.06 GB, spill 0.00 -> 0.00 GB, read 7.36 -> 17.01 GB, longest task 230 -> 238 s, peak JVM execution memory of a task 487 -> 487 MB; with hot keys, at 1 GB of input CPU 2722 -> 1777 s, shuffle 1.30 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 2.84 GB, longest task 41 -> 48 s, peak JVM execution memory of a task 566 -> 633 MB.

@@ -113,14 +113,9 @@ def tokens(col: Column) -> Column:
 
 
 def contains_phrase(terms: Column, phrase: Column) -> Column:
-    """True when ``phrase`` occurs in ``terms`` as one contiguous run, in order.
+    """True when the tokens ``phrase`` occur in ``terms`` as one contiguous run, in order.
 
-    An empty phrase never matches. Only start offsets that leave room for the whole
-    phrase are tried, so the check never builds a descending sequence.
+    An empty phrase never matches. Tokens never hold spaces, so a phrase is a part of a name exactly if its text is.
     """
-    n_terms = F.size(terms)
-    n_phrase = F.size(phrase)
-    starts = F.sequence(F.lit(1), n_terms - n_phrase + 1)
-    return (F.when((n_phrase > 0) & (n_terms >= n_phrase),
-                   F.exists(starts, lambda i: F.slice(terms, i, n_phrase) == phrase))
-            .otherwise(F.lit(False)))
+    text = lambda words: F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    return F.coalesce((F.size(phrase) > 0) & text(terms).contains(text(phrase)), F.lit(False))

@@ -39,12 +39,21 @@ class FacilityTables:
         return cls.from_snapshot(read_points(spark, in_dir), read_stations(spark, in_dir))
 
 
-def valid_facility_requests(requests: DataFrame, *carried: str) -> DataFrame:
-    """Accepted requests (request_id, mode, term, limit) with the tokens of name and combined terms."""
-    valid = req.validate_facility_requests(requests, *carried).filter(F.col("error_type").isNull())
+def labelled_facility_requests(requests: DataFrame, *carried: str) -> DataFrame:
+    """``validate_facility_requests`` with the ``tokens`` of accepted name and combined terms."""
     term_tokens = F.when(F.col("mode").isin("name", "q"), tokens(F.col("term"))).otherwise(
         F.array().cast("array<string>"))
-    return valid.select("request_id", "mode", "term", "limit", term_tokens.alias("tokens"), *carried)
+    return req.validate_facility_requests(requests, *carried).withColumn("tokens", term_tokens)
+
+
+def accepted_requests(labelled: DataFrame, *carried: str) -> DataFrame:
+    """Accepted ones (request_id, mode, term, limit, tokens) of labelled requests."""
+    return labelled.filter(F.col("error_type").isNull()).select("request_id", "mode", "term", "limit", "tokens", *carried)
+
+
+def valid_facility_requests(requests: DataFrame, *carried: str) -> DataFrame:
+    """Accepted requests (request_id, mode, term, limit) with the tokens of name and combined terms."""
+    return accepted_requests(labelled_facility_requests(requests, *carried), *carried)
 
 
 def facility_answers(valid: DataFrame, tables: FacilityTables) -> DataFrame:

@@ -23,7 +23,7 @@ from kmpost.operators import facilities as fac
 from kmpost.operators import milestones as ms
 from kmpost.operators import requests as req
 from kmpost.operators.locate import locate_milestones
-from kmpost.plans.facility import FacilityTables, facility_answers, valid_facility_requests
+from kmpost.plans.facility import FacilityTables, accepted_requests, facility_answers, labelled_facility_requests
 from kmpost.plans.milestone import MilestoneTables, valid_milestone_requests
 from kmpost.schemas import FACILITY_RESULT_COLUMNS, MILESTONE_RESULT_COLUMNS
 from kmpost.session import scratch_dir
@@ -115,13 +115,13 @@ def stream_facility_requests(spark: SparkSession, in_dir: str, out_dir: str | No
     requests = stream_table(spark, in_dir, "facility_requests", files_per_trigger).dropDuplicates(["request_id"])
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
-        validated = req.validate_facility_requests(batch)
-        answers = facility_answers(valid_facility_requests(batch), tables).select(*FACILITY_RESULT_COLUMNS)
+        # Every kind of search reads the requests, so they are validated and their terms tokenized once.
+        labelled = labelled_facility_requests(batch).cache()
+        answers = facility_answers(accepted_requests(labelled), tables).select(*FACILITY_RESULT_COLUMNS)
         _write_batch(answers, f"{out}/results", batch_id)
-        _write_batch(validated.filter(F.col("error_type").isNotNull()).select("request_id", "error_type"),
+        _write_batch(labelled.filter(F.col("error_type").isNotNull()).select("request_id", "error_type"),
                      f"{out}/rejected", batch_id)
-        batch.unpersist()
+        labelled.unpersist()
 
     try:
         _run(requests.writeStream.foreachBatch(answer), f"{out}/_checkpoint")

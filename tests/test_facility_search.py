@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from kmpost.functions.text import contains_phrase
 from kmpost.operators import facilities as fac
 from kmpost.operators import requests as req
 from kmpost.operators import search
@@ -43,6 +44,13 @@ def test_phrase_matching(spark, term, expected):
     assert [i for i, _ in got.get(1, [])] == expected
 
 
+def test_phrase_is_a_run_of_whole_words(spark):
+    cases_of = [(["bad", "aue", "west"], ["aue", "west"], True), (["bad", "aue", "west"], ["bad", "west"], False), (["bad"], ["ba"], False),
+                (["a", "a", "b"], ["a", "b"], True), (["bad"], ["bad", "aue"], False), (["bad"], [], False), ([], [], False), (None, ["bad"], False)]
+    rows = spark.createDataFrame(cases_of, "terms array<string>, phrase array<string>, expected boolean")
+    assert rows.filter(~contains_phrase(F.col("terms"), F.col("phrase")).eqNullSafe(F.col("expected"))).isEmpty()
+
+
 def test_code_lookups_are_exact_and_unranked(spark):
     got = answers(spark, [(1, None, None, "NH", None, None), (2, None, None, None, "8000001", None),
                           (3, None, None, "nh", None, None)])

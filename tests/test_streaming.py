@@ -100,3 +100,19 @@ def test_failed_batch_is_taken_again(spark, tmp_path, monkeypatch):
     monkeypatch.undo()
     final = streaming.stream_facility_requests(spark, inbox.folder, str(tmp_path / "out"))
     assert spark_rows(final) == spark_rows(found_facilities(spark).select(*final.columns))
+
+
+def test_terms_of_a_batch_are_tokenized_once_for_all_searches(spark, tmp_path, monkeypatch):
+    inbox = Inbox(spark, tmp_path / "in")
+    inbox.deliver(["facility_requests"], 0)
+    write, inputs = streaming._write_batch, []
+
+    def keep_inputs(df, path, batch_id):
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        inputs.extend(leaves.apply(i).output().mkString(" ") for i in range(leaves.size()))
+        write(df, path, batch_id)
+
+    monkeypatch.setattr(streaming, "_write_batch", keep_inputs)
+    streaming.stream_facility_requests(spark, inbox.folder, str(tmp_path / "out"))
+    requests = [columns for columns in inputs if "request_id" in columns]
+    assert requests and all("tokens" in columns for columns in requests)
