Match the names of all facility searches once and describe them last

Symptom: answer_facility_requests shuffled several times what it reads.
Evidence: name and combined searches each matched their phrases with all names, every use validated the request log or tokenized the names again, and combined searches moved tags and coordinates through three shuffles.
Fix: requests and names are stored once after tokenization, both kinds of search share the ranked matches, and combined searches add the description of a facility after their last cut.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2005 -> 1076 s, shuffle 1.23 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.17 GB, longest task 55 -> 36 s, peak JVM execution memory of a task 644 -> 838 MB; at 6 GB of input CPU 17452 -> 6340 s, shuffle 12.13 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.01 GB, longest task 884 -> 486 s, peak JVM execution memory of a task 471 -> 707 MB; with hot keys, at 1 GB of input CPU 1909 -> 1075 s, shuffle 1.16 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.17 GB, longest task 67 -> 36 s, peak JVM execution memory of a task 643 -> 802 MB.

@@ -58,10 +58,13 @@ def valid_facility_requests(requests: DataFrame, *carried: str) -> DataFrame:
 
 def facility_answers(valid: DataFrame, tables: FacilityTables) -> DataFrame:
     """Answers of every accepted request by its mode, with ``has_rank`` for rank-bearing rows."""
-    by_name = search.search_by_name(valid.filter(F.col("mode") == "name"), tables.index, tables.names)
+    # Name and combined searches look for the same phrases.
+    phrases = search.distinct_phrases(valid.filter(F.col("mode").isin("name", "q")))
+    name_hits = search.name_hits_by_key(phrases, tables.index, tables.names)
+    by_name = search.search_by_name(valid.filter(F.col("mode") == "name"), tables.index, tables.names, name_hits)
     by_ref = search.lookup_by_code(valid.filter(F.col("mode") == "ref"), tables.codes, "railway_ref")
     by_uic = search.lookup_by_code(valid.filter(F.col("mode") == "uic_ref"), tables.codes, "uic_ref")
-    by_any = search.search_any(valid.filter(F.col("mode") == "q"), tables.index, tables.names, tables.codes)
+    by_any = search.search_any(valid.filter(F.col("mode") == "q"), tables.index, tables.names, tables.codes, name_hits)
     return (by_name.withColumn("has_rank", F.lit(True))
             .unionByName(by_ref.withColumn("has_rank", F.lit(False)))
             .unionByName(by_uic.withColumn("has_rank", F.lit(False)))

@@ -17,7 +17,7 @@ from kmpost.operators import milestones as ms
 from kmpost.operators import requests as req
 from kmpost.operators import spatial
 from kmpost.operators.locate import locate_milestones
-from kmpost.plans.facility import FacilityTables, facility_answers, valid_facility_requests
+from kmpost.plans.facility import FacilityTables, accepted_requests, facility_answers, labelled_facility_requests
 from kmpost.plans.milestone import MilestoneTables, valid_milestone_requests
 from kmpost.schemas import FACILITY_RESULT_COLUMNS, MILESTONE_RESULT_COLUMNS
 from kmpost.session import checkpoint_root, scratch_dir
@@ -112,10 +112,14 @@ def store_milestone_tables(spark: SparkSession, points: DataFrame, rail_lines: D
 
 def facility_request_answers(spark: SparkSession, in_dir: str, prepared: str | None) -> tuple[DataFrame, DataFrame]:
     """(validated requests, answers with ``has_rank``) of the facility request log."""
-    requests = read_facility_requests(spark, in_dir)
-    validated = req.validate_facility_requests(requests)
-    answers = facility_answers(valid_facility_requests(requests), FacilityTables.from_folder(spark, in_dir, prepared))
-    return validated, answers
+    checkpoint_root(spark)
+    # Every kind of search reads the requests and the names, so both are validated and tokenized once.
+    labelled = labelled_facility_requests(read_facility_requests(spark, in_dir)).checkpoint()
+    tables = FacilityTables.from_folder(spark, in_dir, prepared)
+    if not prepared:
+        names = tables.names.checkpoint()
+        tables = FacilityTables(tables.codes, names, fac.build_name_index(names))
+    return labelled.drop("tokens"), facility_answers(accepted_requests(labelled), tables)
 
 
 def _summary(spark: SparkSession, validated: DataFrame, results_path: str, columns: list[str]) -> DataFrame:

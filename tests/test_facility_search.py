@@ -8,7 +8,9 @@ from kmpost.operators import facilities as fac
 from kmpost.operators import requests as req
 from kmpost.operators import search
 from kmpost.plans.facility import FacilityTables, facility_answers, valid_facility_requests
+from kmpost.plans.jobs import facility_request_answers
 from tests import cases
+from tests.conftest import data_dir
 
 
 def answers(spark, rows):
@@ -35,6 +37,20 @@ def test_combined_search_limits_branches_before_merging_in_id_order(spark):
     assert got[3] == [(8, 0)]  # the name row wins the merge and carries its rank
 
 
+def test_combined_search_describes_names_by_stations_and_codes_by_nodes(spark):
+    points, stations = cases.facility_tables(spark)
+    tables = FacilityTables.from_snapshot(points.withColumn("ref", F.lit("node")), stations.withColumn("tags", F.map_concat(
+        F.map_filter("tags", lambda k, v: k != "ref"), F.create_map(F.lit("ref"), F.lit("station")))))
+    requests = cases.facility_requests(spark, [(1, "X1", None, None, None, None), (2, "NH", None, None, None, None)])
+    found = facility_answers(valid_facility_requests(requests), tables).orderBy("request_id").select("request_id", "osm_id", "ref", "has_rank")
+    assert [tuple(r) for r in found.collect()] == [(1, 8, "station", True), (2, 1, "node", False)]
+
+
+def test_log_and_names_are_tokenized_before_the_searches(spark):
+    _, answers = facility_request_answers(spark, data_dir("sf0.001"), None)
+    assert "translate(" not in answers._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("term,expected", [
     ("Nordheim-Süd", [2]), ("nordheim sud", [2]), ("Marktstrasse", [3]), ("Oberl", [4]),
     ("Süd Nordheim", []), ("Nord", []), ("Decoy", []), ("()", []),
