@@ -52,6 +52,11 @@ def test_answers_meet_their_requests_where_they_were_ranked(spark):
     assert len(re.findall(r"Exchange hashpartitioning\(lookup_id#\d+L, \d+\)", plan)) == 2
 
 
+def test_requests_are_validated_before_they_meet_markers(spark):
+    plan = milestone.locate_milestones(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" not in plan
+
+
 def test_matches_of_a_band_are_not_shuffled(spark):
     plan = milestone.join_mileage_band(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     topmost = next(line for line in plan.splitlines() if "Join" in line)
